@@ -156,9 +156,6 @@ def approx_utilization_deciles(spark: SparkSession, tables_dir: str) -> DataFram
     return approx.approx_utilization_deciles(load_clean(spark, tables_dir))
 
 
-def approx_distinct_accounts_by_branch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx.approx_distinct_accounts_by_branch(statements(spark, tables_dir))
-
 
 def sample_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sampling.sample_accounts(load_clean(spark, tables_dir))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -33,6 +34,8 @@ def _norm(v):
         v = v.item()
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime()
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return dt.datetime.combine(v, dt.time())
     return v
 
 
