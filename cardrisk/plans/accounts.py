@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardrisk.operators import approx, cohorts, distributions, evaluation, ledger, quality, sampling
 from cardrisk.operators.prepare import clean_accounts
 from cardrisk.sources import sinks
-from cardrisk.sources.tables import card_accounts, statements
+from cardrisk.sources.tables import card_accounts
 from cardrisk.session import work_path
 
 
@@ -156,17 +156,10 @@ def approx_utilization_deciles(spark: SparkSession, tables_dir: str) -> DataFram
     return approx.approx_utilization_deciles(load_clean(spark, tables_dir))
 
 
-
 def sample_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sampling.sample_accounts(load_clean(spark, tables_dir))
 
 
-def class_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from cardrisk.operators import models
-
-    return models.class_weights(load_clean(spark, tables_dir))
-
-
 def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     clean = load_clean(spark, tables_dir)
     return sampling.stratified_split(clean).select("id", "default_next_month", "in_test")
