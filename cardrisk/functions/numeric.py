@@ -55,3 +55,17 @@ def ceil_div(a: Column | str, b: Column | str) -> Column:
     a, b = _col(a).cast("long"), _col(b).cast("long")
     top = a + b - F.lit(1)
     return ((top - top % b) / b).cast("long")
+
+
+def normal_cdf(z: Column | str) -> Column:
+    """Standard normal distribution function, from the erf approximation of Abramowitz and Stegun
+    (formula 7.1.26, absolute error below 1.5e-7), in built-in column arithmetic."""
+    x = F.abs(_col(z)) / F.lit(2.0**0.5)
+    t = F.lit(1.0) / (F.lit(1.0) + F.lit(0.3275911) * x)
+    # Polynomial coefficients a1..a5 of formula 7.1.26.
+    coefficients = [0.254829592, -0.284496736, 1.421413741, -1.453152027, 1.061405429]
+    poly = F.lit(0.0)
+    for a in reversed(coefficients):
+        poly = (poly + F.lit(a)) * t
+    erf = F.lit(1.0) - poly * F.exp(-x * x)
+    return F.when(_col(z) >= 0, (F.lit(1.0) + erf) / 2).otherwise((F.lit(1.0) - erf) / 2)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardrisk.operators import approx, cohorts, distributions, evaluation, ledger, quality, sampling
+from cardrisk.operators import approx, cohorts, distributions, evaluation, experiments, ledger, quality, sampling
 from cardrisk.operators.prepare import clean_accounts
 from cardrisk.sources import sinks
 from cardrisk.sources.tables import card_accounts
@@ -163,3 +163,10 @@ def sample_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     clean = load_clean(spark, tables_dir)
     return sampling.stratified_split(clean).select("id", "default_next_month", "in_test")
+
+
+def outreach_experiment_readout(spark: SparkSession, tables_dir: str, seed: int = 2024,
+                                contact_share: float = 0.5) -> DataFrame:
+    """Cure rates of contacted versus control accounts in the High and Medium risk tiers."""
+    population = experiments.experiment_population(load_clean(spark, tables_dir), seed=seed, contact_share=contact_share)
+    return experiments.outreach_readout(population)
