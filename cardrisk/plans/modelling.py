@@ -106,7 +106,9 @@ def design_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def standardize_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    design = design_matrix(spark, tables_dir)
+    # Frozen once: the statistics pass and the scaling then read the stored
+    # feature arrays instead of re-deriving every feature from the raw columns.
+    design = design_matrix(spark, tables_dir).checkpoint(eager=True)
     means, devs = models.feature_stats(design)
     return models.standardize(design, means, devs)
 
