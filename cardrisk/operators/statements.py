@@ -4,8 +4,10 @@ The feed arrives in rough arrival order with exact re-sends (same
 ``statement_id``), corrections (a new ``statement_id`` for the same account and
 month) and late rows. ``resolve_statements`` keeps, per (account, month), the
 record posted last (ties to the larger ``statement_id``) and counts the
-distinct ids seen. It shuffles once, on ``account_id``; the aggregation on
-(account, month) and every later per-account window reuse that partitioning.
+distinct ids seen. The aggregation combines re-sends and corrections inside
+each task before its shuffle on (account, month), so a heavily re-sent record
+or an account with many rows never lands whole on one task; later per-account
+steps shuffle the resolved rows, one per (account, month).
 
 Reports that group by branch aggregate before joining the branch table: the
 flagship branch holds a large share of the rows, and joining after the
@@ -46,8 +48,7 @@ def resolve_statements(statements: DataFrame, known_at: dt.datetime | str | None
         )
     ).alias("_rec")
     resolved = (
-        rows.repartition("account_id")
-        .groupBy("account_id", "cycle_month")
+        rows.groupBy("account_id", "cycle_month")
         .agg(latest, F.size(F.collect_set("statement_id")).cast("long").alias("versions"))
     )
     return resolved.select(
