@@ -80,8 +80,20 @@ def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
 # Statement ingestion ---------------------------------------------------------------------------
 
 
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def start_statements_to_table(stream: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Append each statement once (re-sends dropped) to a Parquet table partitioned by cycle month."""
+    """Append each statement once (re-sends dropped) to a Parquet table partitioned by cycle month.
+
+    The de-duplication state holds every statement id seen, so unless the
+    session already names a state store it uses RocksDB, which keeps the state
+    on local disk per partition instead of in executor memory.
+    """
+    spark = stream.sparkSession
+    if spark.conf.get(STATE_STORE_KEY, None) is None:
+        spark.conf.set(STATE_STORE_KEY, ROCKSDB_STATE_STORE)
     writer = (
         stream.select(*STATEMENT_COLUMNS)
         .dropDuplicates(["statement_id"])
