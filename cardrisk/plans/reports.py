@@ -33,16 +33,39 @@ REPORT_KEYS = {
 _NUMERIC = ("int", "bigint", "double", "float", "smallint", "tinyint")
 
 
-def publish(clean: DataFrame, results_dir: str, bi_dir: str) -> DataFrame:
-    """Run the five cohort reports in name order; store each in both folders; return row counts.
+def query_view(df: DataFrame, sql: str, name: str = "credit") -> DataFrame:
+    """Expose ``df`` as the temporary view ``name`` and run ``sql`` (CTEs allowed) over it.
+
+    The SQL is planned by Catalyst like any DataFrame query, so filters and
+    column selections reach the scan behind the view.
+    """
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.sql(sql)
+
+
+def read_sql_reports(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Report name -> SQL text for every ``*.sql`` file of a folder (one small text per report)."""
+    files = spark.read.text(f"{folder.rstrip('/')}/*.sql", wholetext=True).select(
+        F.regexp_extract(F.input_file_name(), r"([^/]+)\.sql$", 1).alias("name"), F.col("value").alias("sql")
+    )
+    return {r["name"]: r["sql"] for r in files.collect()}
+
+
+def publish(clean: DataFrame, results_dir: str, bi_dir: str, sql_reports: dict[str, str] | None = None,
+            view: str = "credit") -> DataFrame:
+    """Run the five cohort reports, plus any SQL reports over the view ``view``, in name order;
+    store each in both folders; return row counts.
 
     Each report is small and is frozen once (checkpointed) so both stored copies
     are written from the same rows. Reruns overwrite earlier outputs.
     """
     spark = clean.sparkSession
+    builders = dict(COHORT_REPORTS)
+    for name, sql in (sql_reports or {}).items():
+        builders[name] = lambda df, sql=sql: query_view(df, sql, view)
     counts = []
-    for name in sorted(COHORT_REPORTS):
-        report = COHORT_REPORTS[name](clean).checkpoint(eager=True)
+    for name in sorted(builders):
+        report = builders[name](clean).checkpoint(eager=True)
         sinks.write_csv(report, f"{results_dir}/{name}")
         sinks.write_csv(report, f"{bi_dir}/{name}")
         counts.append((name, report.count()))

@@ -47,3 +47,39 @@ def test_refresh_takes_current_attributes(spark, sf001):
         current.selectExpr("id", "limit_bal AS cur_limit", "age AS cur_age"), "id"
     )
     assert joined.where("NOT (limit_bal <=> cur_limit) OR NOT (age <=> cur_age)").count() == 0
+
+
+def test_query_view_runs_sql_with_ctes(spark, sf001):
+    clean = load_clean(spark, sf001)
+    sql = """
+    WITH t AS (SELECT education_label, default_next_month FROM credit WHERE education_label IS NOT NULL)
+    SELECT education_label, COUNT(*) AS customers, ROUND(100 * AVG(default_next_month), 2) AS rate
+    FROM t GROUP BY education_label
+    """
+    got = reports.query_view(clean, sql).toPandas().sort_values("education_label").reset_index(drop=True)
+    want = (
+        clean.where("education_label IS NOT NULL")
+        .groupBy("education_label")
+        .agg({"*": "count", "default_next_month": "avg"})
+        .toPandas()
+        .sort_values("education_label")
+        .reset_index(drop=True)
+    )
+    assert got["customers"].tolist() == want["count(1)"].tolist()
+    assert (got["rate"] - (100 * want["avg(default_next_month)"]).round(2)).abs().max() < 1e-9
+
+
+def test_publish_includes_sql_reports_from_a_folder(spark, sf001, tmp_path):
+    folder = tmp_path / "sql"
+    folder.mkdir()
+    (folder / "defaults_by_sex.sql").write_text(
+        "SELECT sex_label, COUNT(*) AS customers, SUM(default_next_month) AS defaults FROM credit GROUP BY sex_label"
+    )
+    sql_reports = reports.read_sql_reports(spark, str(folder))
+    assert list(sql_reports) == ["defaults_by_sex"]
+    clean = load_clean(spark, sf001)
+    results, bi = str(tmp_path / "results"), str(tmp_path / "bi")
+    counts = {r["report"]: r["rows"] for r in reports.publish(clean, results, bi, sql_reports).collect()}
+    assert list(counts) == sorted([*reports.COHORT_REPORTS, "defaults_by_sex"])
+    stored = pd.read_csv(glob.glob(os.path.join(bi, "defaults_by_sex", "*.csv"))[0])
+    assert stored["customers"].sum() == clean.count()
