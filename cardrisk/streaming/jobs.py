@@ -185,40 +185,45 @@ def stored_monthly_counts(spark: SparkSession, table: str) -> DataFrame:
 # Delinquency alerts -----------------------------------------------------------------------------
 
 
-def start_delinquency_alerts(
-    stream: DataFrame, table: str, deliveries: str, checkpoint: str, trigger: dict | None = None,
-    serious_status: int = 3,
-) -> StreamingQuery:
-    """One alert per account the first time a record shows ``serious_status`` or more months late.
+def merge_alerts(batch: DataFrame, batch_id: int, table: str, deliveries: str, serious_status: int = 3) -> None:
+    """Fold one micro-batch into the alert table and deliver the accounts it saw first.
 
     The alert table keeps, per account, the earliest serious month (greatest
     status in it) and the micro-batch that first saw the account. The accounts
-    first seen by a micro-batch are written to ``deliveries/batch_id=N``; a
+    first seen by micro-batch N are written to ``deliveries/batch_id=N``; a
     replayed micro-batch rewrites the same folder, so each alert is delivered
     once and is never withdrawn.
     """
+    spark = batch.sparkSession
+    # The smallest (month, -status) is the earliest month with its greatest status.
+    incoming = (
+        batch.where(F.col("status") >= serious_status)
+        .groupBy("account_id")
+        .agg(F.min(F.struct(F.col("cycle_month"), (-F.col("status")).alias("neg_status"))).alias("first"))
+        .withColumn("first_batch", F.lit(batch_id).cast("long"))
+        .withColumn("bucket", key_bucket(F.col("account_id")))
+    ).persist()
+    buckets = touched_values(incoming, "bucket")
+    if buckets:
+        stored = stored_partitions(spark, table, "bucket", buckets)
+        both = incoming if stored is None else stored.select(*incoming.columns).unionByName(incoming)
+        merged = both.groupBy("account_id", "bucket").agg(
+            F.min("first").alias("first"), F.min("first_batch").alias("first_batch")
+        )
+        overwrite_partitions(merged, table, ["bucket"])
+        new = stored_partitions(spark, table, "bucket", buckets).where(F.col("first_batch") == batch_id)
+        alerts_view(new).write.mode("overwrite").parquet(f"{deliveries}/batch_id={batch_id}")
+    incoming.unpersist()
+
+
+def start_delinquency_alerts(
+    stream: DataFrame, table: str, deliveries: str, checkpoint: str, trigger: dict | None = None,
+    serious_status: int = 3,
+) -> StreamingQuery:
+    """One alert per account the first time a record shows ``serious_status`` or more months late."""
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        # The smallest (month, -status) is the earliest month with its greatest status.
-        incoming = (
-            batch.where(F.col("status") >= serious_status)
-            .groupBy("account_id")
-            .agg(F.min(F.struct(F.col("cycle_month"), (-F.col("status")).alias("neg_status"))).alias("first"))
-            .withColumn("first_batch", F.lit(batch_id).cast("long"))
-            .withColumn("bucket", key_bucket(F.col("account_id")))
-        ).persist()
-        buckets = touched_values(incoming, "bucket")
-        if buckets:
-            stored = stored_partitions(spark, table, "bucket", buckets)
-            both = incoming if stored is None else stored.select(*incoming.columns).unionByName(incoming)
-            merged = both.groupBy("account_id", "bucket").agg(
-                F.min("first").alias("first"), F.min("first_batch").alias("first_batch")
-            )
-            overwrite_partitions(merged, table, ["bucket"])
-            new = stored_partitions(spark, table, "bucket", buckets).where(F.col("first_batch") == batch_id)
-            alerts_view(new).write.mode("overwrite").parquet(f"{deliveries}/batch_id={batch_id}")
-        incoming.unpersist()
+        merge_alerts(batch, batch_id, table, deliveries, serious_status)
 
     return _start(stream.writeStream.foreachBatch(update), checkpoint, trigger)
 
@@ -259,6 +264,44 @@ def initialise_accounts(accounts: DataFrame, table: str, start_table: str) -> No
     current.write.mode("overwrite").partitionBy("bucket").parquet(table)
 
 
+def account_folders(base: str) -> tuple[str, str, str, str]:
+    """(current table, snapshot rows, change log, quarantine) under ``base``."""
+    return tuple(f"{base}/{p}" for p in ("accounts", "start", "log", "quarantine"))
+
+
+def merge_account_changes(batch: DataFrame, batch_id: int, base: str) -> None:
+    """Fold one micro-batch of changes into the stored account table under ``base``.
+
+    Valid changes are added to the log (one row per change_id); every account
+    the micro-batch touches is recomputed from its snapshot row and its whole
+    logged history, so the result does not depend on arrival order and a
+    replayed micro-batch changes nothing.
+    """
+    spark = batch.sparkSession
+    table, start_table, log, quarantine = account_folders(base)
+    ch.quarantined_changes(batch).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
+    incoming = ch.valid_changes(batch).withColumn("bucket", key_bucket(F.col("account_id"))).persist()
+    buckets = touched_values(incoming, "bucket")
+    if buckets:
+        logged = stored_partitions(spark, log, "bucket", buckets)
+        both = incoming if logged is None else logged.select(*incoming.columns).unionByName(incoming)
+        overwrite_partitions(both.dropDuplicates(["change_id"]), log, ["bucket"])
+
+        touched = incoming.select("account_id").distinct()
+        history = stored_partitions(spark, log, "bucket", buckets).join(touched, "account_id", "left_semi")
+        start = (
+            stored_partitions(spark, start_table, "bucket", buckets)
+            .join(touched, "account_id", "left_semi")
+            .select(F.col("account_id").alias("id"), *[F.col(f"start_{a}").alias(a) for a in ch.ATTRIBUTES])
+        )
+        recomputed = ch.apply_changes(start, history.drop("bucket")).withColumn("bucket", key_bucket(F.col("id")))
+        kept = stored_partitions(spark, table, "bucket", buckets).join(
+            touched.withColumnRenamed("account_id", "id"), "id", "left_anti"
+        )
+        overwrite_partitions(kept.select(*ACCOUNT_COLUMNS, "bucket").unionByName(recomputed), table, ["bucket"])
+    incoming.unpersist()
+
+
 def start_account_changes_merge(
     accounts: DataFrame, stream: DataFrame, base: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
@@ -268,32 +311,11 @@ def start_account_changes_merge(
     rows), ``log`` (valid changes, one row per change_id) and ``quarantine``
     (changes whose op is not I, U or D, per micro-batch).
     """
-    table, start_table, log, quarantine = (f"{base}/{p}" for p in ("accounts", "start", "log", "quarantine"))
+    table, start_table, _, _ = account_folders(base)
     initialise_accounts(accounts, table, start_table)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        ch.quarantined_changes(batch).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
-        incoming = ch.valid_changes(batch).withColumn("bucket", key_bucket(F.col("account_id"))).persist()
-        buckets = touched_values(incoming, "bucket")
-        if buckets:
-            logged = stored_partitions(spark, log, "bucket", buckets)
-            both = incoming if logged is None else logged.select(*incoming.columns).unionByName(incoming)
-            overwrite_partitions(both.dropDuplicates(["change_id"]), log, ["bucket"])
-
-            touched = incoming.select("account_id").distinct()
-            history = stored_partitions(spark, log, "bucket", buckets).join(touched, "account_id", "left_semi")
-            start = (
-                stored_partitions(spark, start_table, "bucket", buckets)
-                .join(touched, "account_id", "left_semi")
-                .select(F.col("account_id").alias("id"), *[F.col(f"start_{a}").alias(a) for a in ch.ATTRIBUTES])
-            )
-            recomputed = ch.apply_changes(start, history.drop("bucket")).withColumn("bucket", key_bucket(F.col("id")))
-            kept = stored_partitions(spark, table, "bucket", buckets).join(
-                touched.withColumnRenamed("account_id", "id"), "id", "left_anti"
-            )
-            overwrite_partitions(kept.select(*ACCOUNT_COLUMNS, "bucket").unionByName(recomputed), table, ["bucket"])
-        incoming.unpersist()
+        merge_account_changes(batch, batch_id, base)
 
     return _start(stream.writeStream.foreachBatch(merge), checkpoint, trigger)
 

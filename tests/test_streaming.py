@@ -212,3 +212,31 @@ def test_registered_streams_match_batch_on_sample_tables(spark, sf001):
     # Running again resumes from the checkpoint and adds nothing.
     again = as_sorted(streams.stream_latest_statements(spark, sf001), keys)
     pd.testing.assert_frame_equal(again, want)
+
+
+def test_replayed_alert_batch_delivers_once(spark, tmp_path):
+    table, deliveries = str(tmp_path / "a"), str(tmp_path / "d")
+    first = spark.createDataFrame(CHUNKS[0], STATEMENT_SCHEMA)
+    jobs.merge_alerts(first, 0, table, deliveries)
+    jobs.merge_alerts(first, 0, table, deliveries)  # the same micro-batch replayed after a failure
+    jobs.merge_alerts(spark.createDataFrame(CHUNKS[2], STATEMENT_SCHEMA), 1, table, deliveries)
+    delivered = jobs.delivered_alerts(spark, deliveries).collect()
+    assert [(r.account_id, r.batch_id) for r in delivered] == [(2, 0)]
+    alerts = jobs.stored_alerts(spark, table).collect()
+    assert [(r.account_id, r.alert_cycle_month, r.alert_status) for r in alerts] == [(2, dt.date(2025, 6, 1), 4)]
+
+
+def test_replayed_change_batch_changes_nothing(spark, tmp_path):
+    accounts = spark.createDataFrame([(1, 1000.0, 1, 1, 25), (2, 2000.0, 2, 2, 35)], ACCOUNT_SCHEMA)
+    base = str(tmp_path / "t")
+    table, start_table, _, _ = jobs.account_folders(base)
+    jobs.initialise_accounts(accounts, table, start_table)
+    batches = [spark.createDataFrame(c, CHANGE_SCHEMA) for c in CHANGE_CHUNKS]
+    for i, batch in enumerate(batches):
+        jobs.merge_account_changes(batch, i, base)
+    once = as_sorted(jobs.stored_accounts(spark, base), ["id"])
+    jobs.merge_account_changes(batches[-1], len(batches) - 1, base)
+    again = as_sorted(jobs.stored_accounts(spark, base), ["id"])
+    pd.testing.assert_frame_equal(once, again)
+    all_changes = spark.createDataFrame([r for c in CHANGE_CHUNKS for r in c], CHANGE_SCHEMA)
+    pd.testing.assert_frame_equal(once, as_sorted(ch.apply_changes(accounts, all_changes), ["id"]))
