@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,3 +34,9 @@ def without_ids(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> Data
     name = unused_name(docs, "_rejected_id")
     ids = ids.toDF(name)
     return docs.join(ids, F.col(id_col) == F.col(name), "left_anti")
+
+
+def sorted_distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order. For long arrays sorting is many times faster than `np.unique`."""
+    values = np.sort(values)
+    return values[np.concatenate([[True], values[1:] != values[:-1]])] if len(values) else values

@@ -8,7 +8,7 @@ that the overlap is too small. The Jaccard similarity of the rest is computed fr
 words themselves.
 
 Equal sets meet first, so a line with many copies is compared once. Then each line is
-compared with the first line of every rare word it has. In a large group of near copies
+compared with the first line that has its rarest words. In a large group of near copies
 this finds a match for almost all, and only the others are compared with all lines.
 """
 
@@ -20,14 +20,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardrisk.llm.common import stored, unused_name
+from cardrisk.llm.common import sorted_distinct, stored, unused_name
 
 SIMILARITY = 0.8
-RARITY_SLOTS = 1 << 20  # words are counted by hash; a shared slot only makes the order less sharp
-SLICE_BYTES = 8 << 20
+RARITY_SLOTS = 1 << 22  # words are counted by hash; a shared slot only makes the order less sharp
+SLICE_BYTES = 3 << 20
+LED_WORDS = 2  # words by which a line looks for its leaders
 
 
 def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,38 +57,41 @@ class Words:
         full = pc.greater(pc.binary_length(words), 0)
         coded = words.filter(full).dictionary_encode()
         digest = xxhash.xxh3_64_intdigest
-        self.hashes = np.fromiter((digest(w) for w in coded.dictionary.to_pylist()), dtype=np.uint64, count=len(coded.dictionary))
+        self.hashes = np.fromiter((digest(w) for w in coded.dictionary.to_numpy(zero_copy_only=False)), dtype=np.uint64, count=len(coded.dictionary))
         self.codes = coded.indices.to_numpy(zero_copy_only=False)
         self.line = parent.filter(full).to_numpy(zero_copy_only=False)
 
     def sets(self, order: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Distinct words of each line in `order` (a rank for each code): codes, starts of lines, line indexes."""
         by_rank = np.argsort(order)
-        keys = np.unique(self.line.astype(np.int64) << 32 | order[self.codes])
+        keys = sorted_distinct(self.line.astype(np.int64) << 32 | order[self.codes])
         lines, starts = np.unique(keys >> 32, return_index=True)
         return by_rank[keys & 0xFFFFFFFF], starts, lines
 
 
 def word_counts(docs: DataFrame, text_col: str) -> np.ndarray:
-    """How often the words of each slot occur in the corpus."""
+    """How often the words of each slot occur in the corpus; beyond 65535 the order hardly matters."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(RARITY_SLOTS, dtype=np.int64)
+        total = np.zeros(RARITY_SLOTS, dtype=np.int32)
         for batch in slices(batches):
             words = Words(batch.column(0))
             found = np.bincount(words.codes, minlength=len(words.hashes))
             np.add.at(total, words.hashes % np.uint64(RARITY_SLOTS), found)
         slot = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(slot.astype(np.int32)), pa.array(total[slot])], names=["slot", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(slot.astype(np.int32)), pa.array(total[slot].astype(np.int64))], names=["slot", "n"])
 
-    found = docs.select(F.col(text_col).cast("string")).mapInArrow(count, "slot int, n bigint").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(RARITY_SLOTS, dtype=np.int64)
+    found = docs.select(F.col(text_col).cast("string")).mapInArrow(count, "slot int, n bigint").groupBy("slot").agg(F.least(F.sum("n"), F.lit(65535)).alias("n")).toArrow()
+    counts = np.zeros(RARITY_SLOTS, dtype=np.uint16)
     counts[found["slot"].to_numpy()] = found["n"].to_numpy()
     return counts
 
 
 def line_sets(docs: DataFrame, id_col: str, text_col: str, similarity: float) -> DataFrame:
-    """(id, line, set, size, signature, prefix) of every line that has words; line numbers start at 0."""
+    """(id, line, set, size, signature, prefix) of every line that has words; line numbers start at 0.
+
+    An element of `prefix` holds the position of a word in the order, and 32 bits of its hash.
+    """
     counts = word_counts(docs, text_col)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,7 +106,12 @@ def line_sets(docs: DataFrame, id_col: str, text_col: str, similarity: float) ->
             sizes = np.diff(np.append(starts, len(codes)))
             prefix = sizes - np.ceil(similarity * sizes - 1e-9).astype(np.int64) + 1
             offsets = np.concatenate([[0], np.cumsum(prefix)])
-            chosen = np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], prefix)
+            position = np.arange(offsets[-1]) - np.repeat(offsets[:-1], prefix)
+            chosen = position + np.repeat(starts, prefix)
+            # A word that the corpus has only once can't be shared.
+            shared = counts[hashes[chosen] % np.uint64(RARITY_SLOTS)] > 1
+            entries = (position << 32 | (hashes[chosen] & np.uint64(0xFFFFFFFF)).astype(np.int64))[shared]
+            offsets = np.concatenate([[0], np.cumsum(shared)])[offsets]
             mixed = hashes * np.uint64(0x9E3779B97F4A7C15)
             mixed ^= mixed >> np.uint64(29)
             yield pa.RecordBatch.from_arrays(
@@ -112,13 +121,13 @@ def line_sets(docs: DataFrame, id_col: str, text_col: str, similarity: float) ->
                     pa.array(np.add.reduceat(mixed * np.uint64(0xBF58476D1CE4E5B9), starts).view(np.int64)),
                     pa.array(sizes.astype(np.int32)),
                     pa.array(np.bitwise_xor.reduceat(np.uint64(1) << (hashes >> np.uint64(58)), starts).view(np.int64)),
-                    pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(hashes[chosen].astype(np.uint32).view(np.int32))),
+                    pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(entries)),
                 ],
                 names=["id", "line", "set", "size", "signature", "prefix"],
             )
 
     kind = docs.schema[id_col].dataType.simpleString()
-    schema = f"id {kind}, line int, set bigint, size int, signature bigint, prefix array<int>"
+    schema = f"id {kind}, line int, set bigint, size int, signature bigint, prefix array<bigint>"
     return docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string")).mapInArrow(describe, schema)
 
 
@@ -173,13 +182,19 @@ def words_of_lines(docs: DataFrame, id_col: str, text_col: str, lines: DataFrame
     return texts.mapInArrow(read, f"id {kind}, line int, words array<bigint>").dropDuplicates(["id", "line"])
 
 
+def _entries(lines: DataFrame, *columns: str) -> DataFrame:
+    """A row with `pos` and `word` for each word in the prefix of each line."""
+    each = lines.select(*columns, F.explode("prefix").alias("word"))
+    return each.select(*columns, F.shiftright("word", 32).cast("int").alias("pos"), F.col("word").bitwiseAND(F.lit(0xFFFFFFFF)).alias("word"))
+
+
 def _second(df: DataFrame) -> DataFrame:
     """The same table under names that end in 2."""
     return df.toDF(*[f"{c}2" for c in df.columns])
 
 
 def verified(docs: DataFrame, id_col: str, text_col: str, pairs: DataFrame, similarity: float) -> DataFrame:
-    """Of (set, id, line, id2, line2), the pairs whose words are similar enough: (set, id2, line2, similarity)."""
+    """The (id, line, id2, line2) pairs whose words are similar enough, with their similarity."""
     pairs = stored(pairs.distinct(), "line-pairs")
     ends = pairs.select("id", "line").union(pairs.select("id2", "line2")).distinct()
     words = stored(words_of_lines(docs, id_col, text_col, ends), "line-words")
@@ -188,7 +203,7 @@ def verified(docs: DataFrame, id_col: str, text_col: str, pairs: DataFrame, simi
     return (
         pairs.join(words, ["id", "line"])
         .join(_second(words), ["id2", "line2"])
-        .select("set", "id2", "line2", alike.alias("similarity"))
+        .select("id", "line", "id2", "line2", alike.alias("similarity"))
         .where(F.col("similarity") >= similarity - 1e-9)
     )
 
@@ -204,23 +219,28 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     docs = docs.where(F.col(id_col).isNotNull())
     lines = stored(line_sets(docs, id_col, text_col, similarity), "lines")
     described = F.struct("id", "line", "size", "signature", "prefix")
-    firsts = stored(lines.groupBy("set").agg(F.min(described).alias("f")).select("set", "f.*"), "distinct-lines")
+    firsts = stored(lines.groupBy("set").agg(F.min(described).alias("f")).select("f.*"), "distinct-lines")
     entry = ["id", "line", "size", "signature", "pos"]
-    entries = firsts.select("set", "id", "line", "size", "signature", F.posexplode("prefix").alias("pos", "word"))
     later = F.struct("id", "line") > F.struct("id2", "line2")
-    pair = ["set", "id", "line", "id2", "line2"]
-
-    leaders = entries.groupBy("word").agg(F.min(F.struct(*entry)).alias("f"), F.count("*").alias("n")).where("n > 1")
-    with_leaders = entries.join(leaders.select("word", *[F.col(f"f.{c}").alias(f"{c}2") for c in entry]), "word")
-    easy = stored(verified(docs, id_col, text_col, with_leaders.where(later & possible(similarity)).select(pair), similarity), "line-matches")
-
-    rest = entries.join(easy.select("set").distinct(), "set", "left_anti")
-    both = rest.join(_second(entries.select("word", *entry)), (F.col("word") == F.col("word2")) & later & possible(similarity))
+    pair = ["id", "line", "id2", "line2"]
+
+    # The first line that has a word leads the others that do; each line tries its few rarest words.
+    rarest = _entries(firsts.withColumn("prefix", F.slice("prefix", 1, LED_WORDS)), "id", "line", "size", "signature")
+    led = rarest.withColumn("lead", F.first(F.struct(*entry)).over(Window.partitionBy("word").orderBy("id", "line")))
+    led = led.select(*entry, *[F.col(f"lead.{c}").alias(f"{c}2") for c in entry])
+    easy = stored(verified(docs, id_col, text_col, led.where(later & possible(similarity)).select(pair), similarity), "line-matches")
+
+    # Both sides of this join are the same rows, so they are shuffled once.
+    open_ = firsts.join(easy.select("id", "line", F.lit(True).alias("matched")).distinct(), ["id", "line"], "left")
+    entries = _entries(open_, "id", "line", "size", "signature", "matched")
+    both = entries.join(_second(entries), (F.col("word") == F.col("word2")) & F.col("matched").isNull() & later & possible(similarity))
     hard = verified(docs, id_col, text_col, both.select(pair), similarity)
 
-    earliest = easy.union(hard).groupBy("set").agg(F.min(F.struct("id2", "line2", "similarity")).alias("near"))
-    origin = firsts.select("set", F.struct(F.col("id").alias("id2"), F.col("line").alias("line2"), F.lit(1.0).alias("similarity")).alias("same"))
-    found = lines.select("set", "id", "line").join(origin.join(earliest, "set", "left"), "set")
+    earliest = easy.union(hard).groupBy("id", "line").agg(F.min(F.struct("id2", "line2", "similarity")).alias("near"))
+    first = F.min(F.struct("id", "line")).alias("same")
+    origin = lines.groupBy("set").agg(first).select("set", "same.id", "same.line").join(earliest, ["id", "line"], "left")
+    same = F.struct(F.col("id").alias("id2"), F.col("line").alias("line2"), F.lit(1.0).alias("similarity")).alias("same")
+    found = lines.select("set", "id", "line").join(origin.select("set", same, "near"), "set")
     copied = F.struct("id", "line") > F.struct("same.id2", "same.line2")
     source = F.coalesce("near", F.when(copied, F.col("same")))
     return found.select(

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardrisk.llm.common import stored
+from cardrisk.llm.common import sorted_distinct, stored
 
 STEM_LENGTHS = (3, 4, 5, 6, 7, 8)  # beginnings that stand for all words of a family
 MAX_CANDIDATES = 3_000
@@ -43,16 +43,16 @@ def distinct_terms(texts: pa.Array) -> tuple[np.ndarray, list[str]]:
     coded = words.dictionary_encode()
     names: dict[str, int] = {}
     of_word = [
-        [names.setdefault(t, len(names)) for t in (w, *(w[:n] + "*" for n in STEM_LENGTHS if len(w) > n))] for w in coded.dictionary.to_pylist()
+        [names.setdefault(t, len(names)) for t in (w, *(w[:n] + "*" for n in STEM_LENGTHS if len(w) > n))] for w in coded.dictionary.to_numpy(zero_copy_only=False)
     ]
     count = np.array([len(t) for t in of_word], dtype=np.int64)
     flat = np.array([t for terms in of_word for t in terms], dtype=np.int64)
     start = np.cumsum(count) - count
-    pairs = np.unique(row.astype(np.int64) << 32 | coded.indices.to_numpy(zero_copy_only=False))
+    pairs = sorted_distinct(row.astype(np.int64) << 32 | coded.indices.to_numpy(zero_copy_only=False))
     row, word = pairs >> 32, pairs & 0xFFFFFFFF
     n = count[word]
     at = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(start[word], n)
-    pairs = np.unique(np.repeat(row, n) << 32 | flat[at])
+    pairs = sorted_distinct(np.repeat(row, n) << 32 | flat[at])
     spelled = list(names)
     return pairs >> 32, [spelled[t] for t in pairs & 0xFFFFFFFF]
 
@@ -129,13 +129,13 @@ def features(texts: pa.Array, vocabulary: dict[str, int]) -> np.ndarray:
     out = np.zeros((len(texts), width + len(STYLE)))
     words, row = _word_lists(texts)
     coded = words.dictionary_encode()
-    codes, distinct = coded.indices.to_numpy(zero_copy_only=False), coded.dictionary.to_pylist()
+    codes, distinct = coded.indices.to_numpy(zero_copy_only=False), coded.dictionary.to_numpy(zero_copy_only=False)
     hits = []
     for k, w in enumerate(distinct):
         for term in (w, *(w[:n] + "*" for n in STEM_LENGTHS if len(w) > n)):
             if term in vocabulary:
                 hits.append((k, vocabulary[term]))
-    pairs = np.unique(row.astype(np.int64) << 32 | codes)
+    pairs = sorted_distinct(row.astype(np.int64) << 32 | codes)
     if hits:
         word, column = np.array(hits).T
         order = np.searchsorted(word, np.arange(len(distinct) + 1))
