@@ -34,6 +34,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardrisk.operators.models import MISSING_INPUT
+
 
 @dataclass
 class LeafTable:
@@ -147,7 +149,7 @@ def tree_attributions(rows: DataFrame, tables: TreeTables, feature_names: list[s
             if pdf.empty:
                 continue
             x = np.array(list(pdf["features"]), dtype=float)  # NULL elements become NaN
-            phi = attributions_of(x, tables)
+            phi = attributions_of(np.where(np.isnan(x), MISSING_INPUT, x), tables)
             n = len(pdf)
             yield pd.DataFrame(
                 {

@@ -9,7 +9,6 @@ scaling are one aggregate pass over the training rows.
 from __future__ import annotations
 
 import hashlib
-import math
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -38,8 +37,14 @@ FEATURE_NAMES = NUMERIC_FEATURES + [f"{col}_{level}" for col, level in INDICATOR
 # Boosted-tree settings of the default model.
 BOOSTED_DEFAULTS = dict(trees=400, depth=4, rate=0.05, row_sample=0.9, feature_sample=0.9, seed=42)
 
-# Rows per training partition: small training sets are not split into many tiny tasks.
-ROWS_PER_TRAINING_PARTITION = 200_000
+# What trees read in place of a missing input, in training, scoring and attribution alike.
+# It lies below all real values, so a split can set missing inputs apart.
+MISSING_INPUT = -1e9
+
+
+def tree_vector() -> Column:
+    """The features as trees read them, missing ones filled."""
+    return array_to_vector(F.transform("features", lambda x: F.when(x.isNull() | F.isnan(x), MISSING_INPUT).otherwise(x)))
 
 
 def design_matrix(clean: DataFrame) -> DataFrame:
@@ -108,14 +113,9 @@ def _training_frame(rows: DataFrame) -> DataFrame:
     """Materialise the training rows once (iterative solvers pass over them many times).
 
     The checkpoint cuts the lineage, so an iteration never recomputes cleaning
-    and scaling, and a lost executor re-reads the checkpoint instead. Small
-    training sets are not spread over more partitions than their size needs.
+    and scaling, and a lost executor re-reads the checkpoint instead.
     """
-    frozen = rows.checkpoint(eager=True)
-    n = frozen.count()
-    current = frozen.rdd.getNumPartitions()
-    parts = max(1, min(current, math.ceil(n / ROWS_PER_TRAINING_PARTITION)))
-    return frozen.coalesce(parts) if parts < current else frozen
+    return rows.checkpoint(eager=True)
 
 
 def fit_logistic(train_std: DataFrame, max_iter: int = 2000, tol: float = 1e-10):
@@ -161,20 +161,20 @@ def fingerprint(df: DataFrame, cols: list[str]) -> str:
 
 
 def fit_boosted(train: DataFrame, model_dir: str | None = None, **params) -> GBTClassificationModel:
-    """Boosted trees on unscaled features, defaulters weighted n0 / n1; rows with NULL features are left out.
+    """Boosted trees on unscaled features, defaulters weighted n0 / n1; every row trains.
 
     With ``model_dir``, the model is stored under a key made of the parameters and
     a fingerprint of the training rows, and a later call with the same rows and
     parameters loads it instead of training again.
     """
     settings = {**BOOSTED_DEFAULTS, **params}
-    rows = with_weight(complete_rows(train), "scaled")
+    rows = with_weight(train, "scaled")
     frame = rows.select(
-        array_to_vector("features").alias("vec"), F.col(TARGET).cast("double").alias("label"), F.col("weight").cast("double")
+        tree_vector().alias("vec"), F.col(TARGET).cast("double").alias("label"), F.col("weight").cast("double")
     )
     path = None
     if model_dir:
-        key = hashlib.sha1(f"{sorted(settings.items())}|{fingerprint(train, ['id', TARGET, 'features'])}".encode()).hexdigest()
+        key = hashlib.sha1(f"{sorted(settings.items())}|{MISSING_INPUT}|{fingerprint(train, ['id', TARGET, 'features'])}".encode()).hexdigest()
         path = f"{model_dir.rstrip('/')}/boosted-{key[:16]}"
         try:
             return GBTClassificationModel.load(path)
@@ -187,16 +187,14 @@ def fit_boosted(train: DataFrame, model_dir: str | None = None, **params) -> GBT
 
 
 def score(model, rows: DataFrame, keep: list[str] = ("id", TARGET)) -> DataFrame:
-    """Probability of default per row; NULL features become NaN (trees send NaN right)."""
-    vec = array_to_vector(F.transform("features", lambda x: F.coalesce(x, F.lit(float("nan")))))
-    framed = rows.select(*keep, vec.alias("vec"))
+    """Probability of default per row; missing features are filled as in training."""
+    framed = rows.select(*keep, tree_vector().alias("vec"))
     out = model.transform(framed)
     return out.select(*keep, vector_to_array("probability")[1].alias("p"))
 
 
 def margin_column(model, rows: DataFrame) -> DataFrame:
-    vec = array_to_vector(F.transform("features", lambda x: F.coalesce(x, F.lit(float("nan")))))
-    out = model.transform(rows.withColumn("vec", vec))
+    out = model.transform(rows.withColumn("vec", tree_vector()))
     return out.withColumn("_margin", vector_to_array("rawPrediction")[1]).drop("vec", "rawPrediction", "probability", "prediction")
 
 

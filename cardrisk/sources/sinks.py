@@ -32,8 +32,8 @@ def write_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
 
 
 def write_json(df: DataFrame, path: str) -> None:
-    """JSON Lines, one object per row (the metrics record is a single row)."""
-    df.coalesce(1).write.mode("overwrite").json(path)
+    """JSON Lines, one object per row with all keys, also those without a value."""
+    df.coalesce(1).write.mode("overwrite").option("ignoreNullFields", False).json(path)
 
 
 def read_csv(spark, path: str, schema=None):

@@ -186,3 +186,12 @@ def test_attribution_summary_on_fixed_attributions(spark):
     attr = spark.createDataFrame(rows, "id long, feature string, attribution double")
     out = [(r["feature"], r["rank"]) for r in explain.attribution_summary(attr, top=2).collect()]
     assert out == [("b", 1), ("a", 2)]
+
+
+def test_trees_learn_from_rows_with_missing_features(spark):
+    """Only rows that lack the first feature default here, so a model without them could not tell."""
+    width = len(models.FEATURE_NAMES)
+    rows = [(k, int(k % 3 == 0), [None if k % 3 == 0 else float(k % 7)] + [1.0] * (width - 1)) for k in range(120)]
+    table = spark.createDataFrame(rows, f"id long, {models.TARGET} int, features array<double>")
+    model = models.fit_boosted(table, trees=3, depth=2, feature_sample=1.0)
+    assert models.score(model, table).where(f"(p > 0.5) != ({models.TARGET} = 1)").isEmpty()
