@@ -8,8 +8,8 @@ that the overlap is too small. The Jaccard similarity of the rest is computed fr
 words themselves.
 
 Equal sets meet first, so a line with many copies is compared once. Then each line is
-compared with the first line that has its rarest words. In a large group of near copies
-this finds a match for almost all, and only the others are compared with all lines.
+compared with a few early lines that chose the same words of their prefixes, its leaders. In a large group of near
+copies this finds a match for almost all, and only the others are compared with all lines.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.llm.common import sorted_distinct, stored, unused_name
@@ -28,7 +28,7 @@ from cardrisk.llm.common import sorted_distinct, stored, unused_name
 SIMILARITY = 0.8
 RARITY_SLOTS = 1 << 22  # words are counted by hash; a shared slot only makes the order less sharp
 SLICE_BYTES = 3 << 20
-LED_WORDS = 2  # words by which a line looks for its leaders
+LEADERS = 16  # lines that others with the same word are compared with first
 
 
 def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,7 +90,7 @@ def word_counts(docs: DataFrame, text_col: str) -> np.ndarray:
 def line_sets(docs: DataFrame, id_col: str, text_col: str, similarity: float) -> DataFrame:
     """(id, line, set, size, signature, prefix) of every line that has words; line numbers start at 0.
 
-    An element of `prefix` holds the position of a word in the order, and 32 bits of its hash.
+    An element of `prefix` holds 32 bits of the hash of a word, and its position in the order.
     """
     counts = word_counts(docs, text_col)
 
@@ -110,7 +110,7 @@ def line_sets(docs: DataFrame, id_col: str, text_col: str, similarity: float) ->
             chosen = position + np.repeat(starts, prefix)
             # A word that the corpus has only once can't be shared.
             shared = counts[hashes[chosen] % np.uint64(RARITY_SLOTS)] > 1
-            entries = (position << 32 | (hashes[chosen] & np.uint64(0xFFFFFFFF)).astype(np.int64))[shared]
+            entries = ((hashes[chosen] << np.uint64(32)).view(np.int64) | position)[shared]
             offsets = np.concatenate([[0], np.cumsum(shared)])[offsets]
             mixed = hashes * np.uint64(0x9E3779B97F4A7C15)
             mixed ^= mixed >> np.uint64(29)
@@ -131,19 +131,24 @@ def line_sets(docs: DataFrame, id_col: str, text_col: str, similarity: float) ->
     return docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string")).mapInArrow(describe, schema)
 
 
+def _overlap(similarity: float) -> Column:
+    """How many words two lines must share."""
+    return F.ceil((F.col("size") + F.col("size2")) * (similarity / (1 + similarity)) - 1e-9)
+
+
 def possible(similarity: float) -> Column:
-    """The length, positional and signature filters for a pair of prefix entries, the second with names ending in 2."""
-    total = F.col("size") + F.col("size2")
-    overlap = F.ceil(total * (similarity / (1 + similarity)) - 1e-9)
-    left = 1 + F.least(F.col("size") - F.col("pos"), F.col("size2") - F.col("pos2")) - 1
+    """The length and signature filters for a pair of lines, the second with names ending in 2."""
     differ = F.bit_count(F.col("signature").bitwiseXOR(F.col("signature2")))
-    return (
-        (F.least("size", "size2") >= similarity * F.greatest("size", "size2") - 1e-9)
-        & (left >= overlap)
-        & (differ <= total - 2 * overlap)
+    return (F.least("size", "size2") >= similarity * F.greatest("size", "size2") - 1e-9) & (
+        differ <= F.col("size") + F.col("size2") - 2 * _overlap(similarity)
     )
 
 
+def enough_left(similarity: float) -> Column:
+    """The positional filter. It holds for the first word that two lines share, not for each."""
+    return F.least(F.col("size") - F.col("pos"), F.col("size2") - F.col("pos2")) >= _overlap(similarity)
+
+
 _STEP = 7919  # spreads the lines of one document over the filter
 
 
@@ -185,7 +190,7 @@ def words_of_lines(docs: DataFrame, id_col: str, text_col: str, lines: DataFrame
 def _entries(lines: DataFrame, *columns: str) -> DataFrame:
     """A row with `pos` and `word` for each word in the prefix of each line."""
     each = lines.select(*columns, F.explode("prefix").alias("word"))
-    return each.select(*columns, F.shiftright("word", 32).cast("int").alias("pos"), F.col("word").bitwiseAND(F.lit(0xFFFFFFFF)).alias("word"))
+    return each.select(*columns, F.col("word").bitwiseAND(F.lit(0x7FFFFFFF)).cast("int").alias("pos"), F.shiftright("word", 32).cast("int").alias("word"))
 
 
 def _second(df: DataFrame) -> DataFrame:
@@ -224,16 +229,20 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     later = F.struct("id", "line") > F.struct("id2", "line2")
     pair = ["id", "line", "id2", "line2"]
 
-    # The first line that has a word leads the others that do; each line tries its few rarest words.
-    rarest = _entries(firsts.withColumn("prefix", F.slice("prefix", 1, LED_WORDS)), "id", "line", "size", "signature")
-    led = rarest.withColumn("lead", F.first(F.struct(*entry)).over(Window.partitionBy("word").orderBy("id", "line")))
-    led = led.select(*entry, *[F.col(f"lead.{c}").alias(f"{c}2") for c in entry])
-    easy = stored(verified(docs, id_col, text_col, led.where(later & possible(similarity)).select(pair), similarity), "line-matches")
+    # Near copies mostly agree on the words with the least and the greatest hash, while their
+    # rarest words are often the ones that differ. Lines fall into a few classes, and the first
+    # of each class that chose a word leads all lines that did.
+    few = F.array_distinct(F.array(F.array_min("prefix"), F.array_max("prefix"), F.get("prefix", F.lit(0))))
+    chosen = _entries(firsts.where(F.size("prefix") > 0).withColumn("prefix", few), *entry[:-1])
+    leaders = chosen.groupBy("word", F.pmod(F.xxhash64("id", "line"), F.lit(LEADERS)).alias("class")).agg(F.min(F.struct(*entry)).alias("lead"))
+    leaders = _second(leaders.select("lead.*", "word"))
+    led = chosen.join(leaders, (F.col("word") == F.col("word2")) & later & possible(similarity))
+    easy = stored(verified(docs, id_col, text_col, led.select(pair), similarity), "line-matches")
 
     # Both sides of this join are the same rows, so they are shuffled once.
     open_ = firsts.join(easy.select("id", "line", F.lit(True).alias("matched")).distinct(), ["id", "line"], "left")
     entries = _entries(open_, "id", "line", "size", "signature", "matched")
-    both = entries.join(_second(entries), (F.col("word") == F.col("word2")) & F.col("matched").isNull() & later & possible(similarity))
+    both = entries.join(_second(entries), (F.col("word") == F.col("word2")) & F.col("matched").isNull() & later & possible(similarity) & enough_left(similarity))
     hard = verified(docs, id_col, text_col, both.select(pair), similarity)
 
     earliest = easy.union(hard).groupBy("id", "line").agg(F.min(F.struct("id2", "line2", "similarity")).alias("near"))
