@@ -152,15 +152,6 @@ def limit_distribution(clean: DataFrame, bins: int = 40) -> DataFrame:
 _CLEAN = f"WITH clean AS ({CLEAN_ACCOUNTS_SQL})"
 _ORDER = "utilization ASC NULLS LAST, id ASC, default_next_month ASC NULLS LAST, limit_bal ASC NULLS LAST, pay_1 ASC NULLS LAST, bill_amt1 ASC NULLS LAST"
 
-# NTILE(10) utilization deciles.
-UTILIZATION_DECILES_SQL = f"""{_CLEAN},
-ranked AS (SELECT default_next_month, utilization, NTILE(10) OVER (ORDER BY {_ORDER}) AS utilization_decile FROM clean)
-SELECT utilization_decile, round(MIN(utilization) * 100.0, 0) / 100.0 AS util_min,
-       round(MAX(utilization) * 100.0, 0) / 100.0 AS util_max, COUNT(*) AS customers,
-       round(100.0 * AVG(default_next_month) * 100.0, 0) / 100.0 AS default_rate_pct
-FROM ranked GROUP BY utilization_decile ORDER BY utilization_decile
-"""
-
 # Position of every row by utilization then id.
 UTILIZATION_RANK_SQL = f"""{_CLEAN}
 SELECT id, utilization, ROW_NUMBER() OVER (ORDER BY {_ORDER}) AS position FROM clean

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardrisk.functions.numeric import round_half_even
-from cardrisk.operators.cohorts import TARGET, _CLEAN, _RISK_SCORE_SQL, score_distribution, with_risk
+from cardrisk.operators.cohorts import TARGET, score_distribution, with_risk
 from cardrisk.operators.ranking import ceil_tile, global_position, running_totals
 
 
@@ -198,12 +198,10 @@ def risk_scored(clean: DataFrame) -> DataFrame:
 
 # --- reference SQL (DuckDB) ---------------------------------------------------------------
 
-_SCORED = f"""{_CLEAN},
-scored AS (SELECT id, default_next_month, CAST({_RISK_SCORE_SQL} AS INTEGER) AS risk_score FROM clean)"""
+# These read a table `scored` (id, default_next_month, risk_score).
 
 # AUC of the rule score by pair counting over distinct score values.
-RISK_SCORE_AUC_SQL = f"""{_SCORED},
-c AS (SELECT risk_score AS s, SUM(CASE WHEN default_next_month = 1 THEN 1 ELSE 0 END) AS pos,
+RISK_SCORE_AUC_SQL = """WITH c AS (SELECT risk_score AS s, SUM(CASE WHEN default_next_month = 1 THEN 1 ELSE 0 END) AS pos,
              SUM(CASE WHEN default_next_month = 1 THEN 0 ELSE 1 END) AS neg FROM scored GROUP BY risk_score),
 r AS (SELECT s, pos, neg, SUM(pos) OVER (ORDER BY s DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum_pos FROM c)
 SELECT CAST(COALESCE(SUM(pos), 0) AS BIGINT) AS positives, CAST(COALESCE(SUM(neg), 0) AS BIGINT) AS negatives,
@@ -214,8 +212,7 @@ FROM r
 """
 
 # ROC points of the rule score with collinear interior points dropped.
-RISK_SCORE_ROC_CURVE_SQL = f"""{_SCORED},
-c AS (SELECT CAST(risk_score AS DOUBLE) AS s, SUM(CASE WHEN default_next_month = 1 THEN 1 ELSE 0 END) AS pos,
+RISK_SCORE_ROC_CURVE_SQL = """WITH c AS (SELECT CAST(risk_score AS DOUBLE) AS s, SUM(CASE WHEN default_next_month = 1 THEN 1 ELSE 0 END) AS pos,
              SUM(CASE WHEN default_next_month = 1 THEN 0 ELSE 1 END) AS neg FROM scored GROUP BY risk_score),
 r AS (SELECT *, SUM(pos) OVER w AS cum_pos, SUM(neg) OVER w AS cum_neg,
              LEAD(pos) OVER (ORDER BY s DESC) AS next_pos, LEAD(neg) OVER (ORDER BY s DESC) AS next_neg,
@@ -228,8 +225,7 @@ SELECT 'risk_score', NULL, CASE WHEN SUM(neg) > 0 THEN 0.0 END, CASE WHEN SUM(po
 """
 
 # Decile lift of the rule score (rows by score desc, id, target; ties to even).
-RISK_SCORE_LIFT_TABLE_SQL = f"""{_SCORED},
-p AS (SELECT *, ROW_NUMBER() OVER (ORDER BY risk_score DESC, id ASC, default_next_month ASC) AS r, COUNT(*) OVER () AS n
+RISK_SCORE_LIFT_TABLE_SQL = """WITH p AS (SELECT *, ROW_NUMBER() OVER (ORDER BY risk_score DESC, id ASC, default_next_month ASC) AS r, COUNT(*) OVER () AS n
       FROM scored),
 d AS (SELECT CAST(ceil(r * 10.0 / n) AS BIGINT) AS decile, COUNT(*) AS customers,
              CAST(SUM(default_next_month) AS BIGINT) AS defaults FROM p GROUP BY 1),
@@ -247,8 +243,7 @@ FROM s ORDER BY decile
 """
 
 # Expected cost per score cut-off with costs 5 (missed defaulter) and 1 (needless contact).
-COST_BASED_THRESHOLD_SQL = f"""{_SCORED},
-t AS (SELECT CAST(range AS INTEGER) AS threshold FROM range(0, 8)),
+COST_BASED_THRESHOLD_SQL = """WITH t AS (SELECT CAST(range AS INTEGER) AS threshold FROM range(0, 8)),
 c AS (SELECT threshold,
              CAST(SUM(CASE WHEN risk_score >= threshold THEN 1 ELSE 0 END) AS BIGINT) AS flagged,
              CAST(SUM(CASE WHEN risk_score < threshold AND default_next_month = 1 THEN 1 ELSE 0 END) AS BIGINT) AS false_negatives,

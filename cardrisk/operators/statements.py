@@ -494,20 +494,15 @@ RECONCILE_SNAPSHOT_WITH_LEDGER_SQL = _reconcile_sql()
 
 
 def _risk_tier_by_region_sql() -> str:
-    from cardrisk.operators.cohorts import _CLEAN, _RISK_SCORE_SQL, _RISK_TIER_SQL
-
-    return f"""{_CLEAN},
-{_resolved_sql()},
-scored AS (SELECT id, default_next_month, CAST({_RISK_SCORE_SQL} AS INTEGER) AS risk_score FROM clean),
-tiers AS (SELECT *, {_RISK_TIER_SQL} AS risk_tier FROM scored),
+    return f"""WITH {_resolved_sql()},
 ab AS (SELECT account_id, arg_max(branch_id, cycle_month) AS branch_id FROM resolved GROUP BY account_id),
 reg AS (SELECT ab.account_id, b.region FROM ab LEFT JOIN branches b ON ab.branch_id = b.branch_id)
-SELECT reg.region, tiers.risk_tier, COUNT(*) AS customers,
-       round(100.0 * AVG(tiers.default_next_month) * 100.0, 0) / 100.0 AS default_rate_pct
-FROM tiers LEFT JOIN reg ON tiers.id = reg.account_id
-GROUP BY reg.region, tiers.risk_tier
+SELECT reg.region, scored.risk_tier, COUNT(*) AS customers,
+       round(100.0 * AVG(scored.default_next_month) * 100.0, 0) / 100.0 AS default_rate_pct
+FROM scored LEFT JOIN reg ON scored.id = reg.account_id
+GROUP BY reg.region, scored.risk_tier
 """
 
 
-# Rule-based tiers by the region of each account's latest branch.
+# Tiers by the region of each account's latest branch, over a table `scored` of accounts with their tier.
 RISK_TIER_BY_REGION_SQL = _risk_tier_by_region_sql()

@@ -91,7 +91,9 @@ class ModelRun:
         return explain.build_tables(nodes, weights)
 
     def attributions(self, rows: DataFrame | None = None) -> DataFrame:
-        return explain.tree_attributions(self.test if rows is None else rows, self.tree_tables, self.feature_names)
+        """One row per account and feature; of rows that share an id, the one with the least features counts."""
+        rows = (self.test if rows is None else rows).groupBy("id").agg(F.min("features").alias("features"))
+        return explain.tree_attributions(rows, self.tree_tables, self.feature_names)
 
 
 def account_run(spark: SparkSession, tables_dir: str, **boosted_params) -> ModelRun:
@@ -167,8 +169,10 @@ def metrics_record(run: ModelRun) -> DataFrame:
         F.col("lift_vs_random").alias("top_decile_lift"),
     )
     top2 = lift.where("decile = 2").select(F.col("cum_capture_pct").alias("top2_decile_cum_capture_pct"))
-    # Every part is a single row, so the cross joins stay single rows.
-    return base.crossJoin(auc_l).crossJoin(auc_b).crossJoin(top).crossJoin(top2)
+    # Every part is one row at most; a small test set has no first decile and leaves its figures null.
+    for part in (auc_l, auc_b, top, top2):
+        base = base.join(part, F.lit(True), "left")
+    return base
 
 
 def model_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -203,13 +207,13 @@ LEDGER_FEATURES = (
 
 
 def ledger_design(accounts: DataFrame, resolved: DataFrame, as_of: dt.date) -> DataFrame:
-    """Snapshot ids and labels with ledger features as of ``as_of``; missing values become 0."""
+    """Snapshot ids and labels with ledger features as of ``as_of``, null where the ledger has no value."""
     wide = st.statement_history_wide(resolved, as_of)
     feats = st.ledger_account_features(wide).join(wide, "account_id")
     joined = accounts.select(F.col("id").cast("long"), F.col("default_payment_next_month").cast("int").alias(TARGET)).join(
         feats.withColumnRenamed("account_id", "id"), "id", "left"
     )
-    values = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in LEDGER_FEATURES]
+    values = [F.col(c).cast("double") for c in LEDGER_FEATURES]
     return joined.select("id", TARGET, F.array(*values).alias("features"))
 
 

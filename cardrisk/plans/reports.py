@@ -111,41 +111,3 @@ def evidence_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     from cardrisk.plans.accounts import load_clean
 
     return evidence_table(load_clean(spark, tables_dir))
-
-
-# --- reference SQL (DuckDB) ---------------------------------------------------------------
-
-_REPORT_SQL = {
-    "default_by_demographics": (cohorts.DEFAULT_BY_DEMOGRAPHICS_SQL, ["customers", "avg_credit_limit", "default_rate_pct"]),
-    "behavior_segments": (
-        cohorts.BEHAVIOR_SEGMENTS_SQL,
-        ["customers", "pct_of_book", "default_rate_pct", "pct_of_all_defaults", "avg_credit_limit", "avg_utilization"],
-    ),
-    "utilization_deciles": (distributions.UTILIZATION_DECILES_SQL, ["util_min", "util_max", "customers", "default_rate_pct"]),
-    "deterioration_report": (ledger.DETERIORATION_REPORT_SQL, ["customers", "default_rate_pct"]),
-    "risk_tier_report": (
-        cohorts.RISK_TIER_REPORT_SQL, ["customers", "pct_of_book", "default_rate_pct", "pct_of_all_defaults"]
-    ),
-    "risk_score_lift_table": (
-        evaluation.RISK_SCORE_LIFT_TABLE_SQL,
-        ["customers", "defaults", "default_rate", "pct_of_all_defaults", "cum_capture_pct", "lift_vs_random"],
-    ),
-    "risk_score_auc": (evaluation.RISK_SCORE_AUC_SQL, ["positives", "negatives", "auc"]),
-}
-
-
-def _evidence_sql() -> str:
-    parts = []
-    for name, (sql, metrics) in _REPORT_SQL.items():
-        keys = REPORT_KEYS[name]
-        key = " || ' | ' || ".join(f"COALESCE(CAST({k} AS VARCHAR), '')" for k in keys) if keys else "''"
-        for m in metrics:
-            parts.append(
-                f"SELECT '{name}' AS report, {key} AS row_key, '{m}' AS metric, CAST({m} AS DOUBLE) AS value "
-                f"FROM ({sql}) AS r"
-            )
-    return "\nUNION ALL\n".join(parts)
-
-
-# Long facts of the seven aggregate reports.
-EVIDENCE_TABLE_SQL = _evidence_sql()

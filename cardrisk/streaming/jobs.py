@@ -295,10 +295,10 @@ def merge_account_changes(batch: DataFrame, batch_id: int, base: str) -> None:
             .select(F.col("account_id").alias("id"), *[F.col(f"start_{a}").alias(a) for a in ch.ATTRIBUTES])
         )
         recomputed = ch.apply_changes(start, history.drop("bucket")).withColumn("bucket", key_bucket(F.col("id")))
-        kept = stored_partitions(spark, table, "bucket", buckets).join(
+        kept = stored_partitions(spark, table, "bucket", buckets).where("id is not null").join(
             touched.withColumnRenamed("account_id", "id"), "id", "left_anti"
         )
-        overwrite_partitions(kept.select(*ACCOUNT_COLUMNS, "bucket").unionByName(recomputed), table, ["bucket"])
+        overwrite_partitions(kept.select(*ACCOUNT_COLUMNS, "bucket").unionByName(recomputed), table, ["bucket"], touched=buckets)
     incoming.unpersist()
 
 
@@ -321,7 +321,7 @@ def start_account_changes_merge(
 
 
 def stored_accounts(spark: SparkSession, base: str) -> DataFrame:
-    return spark.read.parquet(f"{base}/accounts").select(*ACCOUNT_COLUMNS)
+    return spark.read.parquet(f"{base}/accounts").where("id is not null").select(*ACCOUNT_COLUMNS)
 
 
 # Export ingestion -------------------------------------------------------------------------------

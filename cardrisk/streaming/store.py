@@ -33,8 +33,10 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
     """The stored table at ``path``, or None before its first write."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # no folder, or no file in it
+            return None
+        raise
 
 
 def stored_partitions(spark: SparkSession, path: str, column: str, values: list) -> DataFrame | None:
@@ -50,9 +52,18 @@ def touched_values(batch: DataFrame, column: str) -> list:
     return [r[0] for r in batch.select(column).distinct().collect()]
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace exactly the partitions present in ``df``; other partitions stay as they are."""
+def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], touched: list | None = None) -> None:
+    """Replace exactly the partitions present in ``df``; other partitions stay as they are.
+
+    ``touched`` lists values of the only partition column that are to be replaced even if
+    ``df`` has no row left for them. Such a partition gets a single row of nulls, which
+    readers of the table leave out.
+    """
     frozen = df.checkpoint(eager=True)
+    emptied = set(touched or ()) - set(touched_values(frozen, partition_by[0]) if touched else ())
+    if emptied:
+        nulls = df.sparkSession.createDataFrame([(v,) for v in emptied], df.select(partition_by[0]).schema)
+        frozen = frozen.unionByName(nulls, allowMissingColumns=True)
     (
         frozen.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -16,8 +16,10 @@ def data_dir(sf: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], sf)
 
 
-def duckdb_result(sql: str, tables_dir: str) -> pd.DataFrame:
+def duckdb_result(sql: str, tables_dir: str, **tables: pd.DataFrame) -> pd.DataFrame:
     con = duckdb.connect()
+    for name, rows in tables.items():
+        con.register(name, rows)
     for t in TABLES:
         path = os.path.join(tables_dir, f"{t}.parquet")
         if os.path.exists(path):

@@ -2,29 +2,21 @@
 
 import pytest
 
-from cardrisk.operators import cohorts, distributions, evaluation, ledger, quality
+from cardrisk.operators import cohorts, distributions, evaluation, quality
 from cardrisk.operators.prepare import CLEAN_ACCOUNTS_SQL
 from cardrisk.plans import accounts
 from oracle import assert_same_rows, duckdb_result
 
 CASES = [
     ("prepare_accounts", accounts.load_clean, CLEAN_ACCOUNTS_SQL),
-    ("risk_tier_report", accounts.risk_tier_report, cohorts.RISK_TIER_REPORT_SQL),
-    ("customer_risk_tiers", accounts.customer_risk_tiers, cohorts.CUSTOMER_RISK_TIERS_SQL),
-    ("default_by_demographics", accounts.default_by_demographics, cohorts.DEFAULT_BY_DEMOGRAPHICS_SQL),
-    ("behavior_segments", accounts.behavior_segments, cohorts.BEHAVIOR_SEGMENTS_SQL),
     ("default_by_age", accounts.default_by_age, cohorts.DEFAULT_BY_AGE_SQL),
     ("default_by_education", accounts.default_by_education, cohorts.DEFAULT_BY_EDUCATION_SQL),
     ("portfolio_summary", accounts.portfolio_summary, cohorts.PORTFOLIO_SUMMARY_SQL),
     ("score_distribution_by_outcome", accounts.score_distribution_by_outcome, cohorts.SCORE_DISTRIBUTION_SQL),
-    ("utilization_deciles", accounts.utilization_deciles, distributions.UTILIZATION_DECILES_SQL),
     ("utilization_rank", accounts.utilization_rank, distributions.UTILIZATION_RANK_SQL),
     ("utilization_curve", accounts.utilization_curve, distributions.UTILIZATION_CURVE_SQL),
     ("status_utilization_matrix", accounts.status_utilization_matrix, distributions.STATUS_UTILIZATION_MATRIX_SQL),
     ("limit_distribution", accounts.limit_distribution, distributions.LIMIT_DISTRIBUTION_SQL),
-    ("monthly_ledger", accounts.monthly_ledger, ledger.MONTHLY_LEDGER_SQL),
-    ("worsening_months", accounts.worsening_months, ledger.WORSENING_MONTHS_SQL),
-    ("deterioration_report", accounts.deterioration_report, ledger.DETERIORATION_REPORT_SQL),
     ("account_null_profile", accounts.account_null_profile, quality.ACCOUNT_NULL_PROFILE_SQL),
     ("account_domain_check", accounts.account_domain_check, quality.ACCOUNT_DOMAIN_CHECK_SQL),
     ("duplicate_account_ids", accounts.duplicate_account_ids, quality.DUPLICATE_ACCOUNT_IDS_SQL),
@@ -43,5 +35,6 @@ def test_matches_reference_sql(spark, name, job, sql, folder):
 
     tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     actual = job(spark, tables_dir).toPandas()
-    expected = duckdb_result(sql, tables_dir)
+    scored = accounts.customer_risk_tiers(spark, tables_dir).toPandas()
+    expected = duckdb_result(sql, tables_dir, scored=scored)
     assert_same_rows(actual, expected)

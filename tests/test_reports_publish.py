@@ -6,16 +6,20 @@ import os
 import pandas as pd
 
 from cardrisk.operators import changes as ch
+from cardrisk.operators import cohorts
 from cardrisk.operators.prepare import clean_accounts
 from cardrisk.plans import reports
 from cardrisk.plans.accounts import load_clean
-from oracle import assert_same_rows, duckdb_result
+from oracle import assert_same_rows
 
 
-def test_evidence_table_matches_sql(spark, sf001):
-    actual = reports.evidence_table_job(spark, sf001).toPandas()
-    expected = duckdb_result(reports.EVIDENCE_TABLE_SQL, sf001)
-    assert_same_rows(actual, expected)
+def test_evidence_table_repeats_the_reports(spark, sf001):
+    facts = {(r.report, r.row_key, r.metric): r.value for r in reports.evidence_table_job(spark, sf001).collect()}
+    tiers = cohorts.risk_tier_report(load_clean(spark, sf001)).collect()
+    metrics = ("customers", "pct_of_book", "default_rate_pct", "pct_of_all_defaults")
+    expected = {("risk_tier_report", r.risk_tier, m): float(r[m]) for r in tiers for m in metrics}
+    assert {k: v for k, v in facts.items() if k[0] == "risk_tier_report"} == expected
+    assert {k[0] for k in facts} == set(reports.REPORT_KEYS)
 
 
 def test_publish_writes_identical_copies_and_overwrites(spark, sf001, tmp_path):

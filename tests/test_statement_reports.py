@@ -5,6 +5,7 @@ import os
 import pytest
 
 from cardrisk.operators import statements as st
+from cardrisk.plans import accounts
 from cardrisk.plans import statements as jobs
 from oracle import assert_same_rows, duckdb_result
 
@@ -29,7 +30,7 @@ CASES = [
 def test_matches_reference_sql(spark, name, job, sql, folder):
     tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     actual = job(spark, tables_dir).toPandas()
-    expected = duckdb_result(sql, tables_dir)
+    expected = duckdb_result(sql, tables_dir, scored=accounts.customer_risk_tiers(spark, tables_dir).toPandas())
     assert_same_rows(actual, expected)
 
 

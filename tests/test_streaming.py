@@ -240,3 +240,16 @@ def test_replayed_change_batch_changes_nothing(spark, tmp_path):
     pd.testing.assert_frame_equal(once, again)
     all_changes = spark.createDataFrame([r for c in CHANGE_CHUNKS for r in c], CHANGE_SCHEMA)
     pd.testing.assert_frame_equal(once, as_sorted(ch.apply_changes(accounts, all_changes), ["id"]))
+
+
+def test_delete_of_the_last_account_of_a_bucket(spark, tmp_path):
+    accounts = spark.createDataFrame([(k, 1000.0, 1, 1, 30) for k in (1, 2, 3)], ACCOUNT_SCHEMA)
+    base = str(tmp_path)
+    table, start_table, _, _ = jobs.account_folders(base)
+    jobs.initialise_accounts(accounts, table, start_table)
+    change = CHANGE_CHUNKS[0][0]
+    row = dict(zip(spark.createDataFrame([change], CHANGE_SCHEMA).columns, change, strict=True)) | {"account_id": 2, "op": "D"}
+    delete = spark.createDataFrame([tuple(row.values())], CHANGE_SCHEMA)
+    for _ in range(2):
+        jobs.merge_account_changes(delete, 0, base)
+        assert sorted(r.id for r in jobs.stored_accounts(spark, base).collect()) == [1, 3]
