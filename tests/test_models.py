@@ -195,3 +195,14 @@ def test_trees_learn_from_rows_with_missing_features(spark):
     table = spark.createDataFrame(rows, f"id long, {models.TARGET} int, features array<double>")
     model = models.fit_boosted(table, trees=3, depth=2, feature_sample=1.0)
     assert models.score(model, table).where(f"(p > 0.5) != ({models.TARGET} = 1)").isEmpty()
+
+
+def test_small_test_set_with_repeated_ids_still_has_its_metrics(run, spark):
+    rows = run.test.orderBy("id").limit(3)
+    small = modelling.ModelRun(spark, run.design, run.feature_names)
+    small.__dict__.update(scaling=run.scaling, logistic=run.logistic, boosted=run.boosted, tree_tables=run.tree_tables)
+    small.__dict__["split"] = rows.union(rows).withColumn("in_test", F.lit(True))
+    record = modelling.metrics_record(small).collect()
+    assert len(record) == 1 and record[0].test_customers == 6
+    found = small.attributions()
+    assert found.count() == found.select("id", "feature").distinct().count() == rows.select("id").distinct().count() * len(run.feature_names)
