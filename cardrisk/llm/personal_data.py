@@ -74,14 +74,20 @@ NUMERALS = {
 _NUMERAL = "|".join(NUMERALS)
 # Three or more spelled digits in a row; a single one is ordinary prose.
 _SPELLED = re.compile(rf"\b(?:{_NUMERAL})(?:[\x20-]+(?:{_NUMERAL})){{2,}}\b", re.IGNORECASE)
-_BRACKETED_AT = re.compile(r"\x20*[\[({<]\x20*(?:at|@)\x20*[\])}>]\x20*", re.IGNORECASE)
-_BRACKETED_DOT = re.compile(r"\x20*[\[({<]\x20*(?:dot|\.)\x20*[\])}>]\x20*", re.IGNORECASE)
-# Without brackets, "at" counts only in a complete "name at host dot domain".
-_SPOKEN_ADDRESS = re.compile(
-    r"\b[A-Za-z0-9._%+-]+(\x20+at\x20+)[A-Za-z0-9-]+(?:(?:\x20+dot\x20+|\.)[A-Za-z0-9-]+)*(?:\x20+dot\x20+)[A-Za-z0-9-]+",
+_AT = r"\x20*[\[({<]\x20*(?:at|@)\x20*[\])}>]\x20*"
+_DOT = r"\x20*[\[({<]\x20*(?:dot|\.)\x20*[\])}>]\x20*"
+_BRACKETED_AT = re.compile(_AT, re.IGNORECASE)
+_BRACKETED_DOT = re.compile(_DOT, re.IGNORECASE)
+_ANY_DOT = rf"(?:\.|\x20+dot\x20+|{_DOT})"
+_EACH_DOT = re.compile(_ANY_DOT, re.IGNORECASE)
+_HIDDEN_DOT = re.compile(r"\x20dot\x20|[\[({<]\x20*(?:dot|\.)\x20*[\])}>]", re.IGNORECASE)
+_NUMBER_ADDRESS = re.compile(rf"(?<![0-9])[0-9]++(?:{_ANY_DOT}[0-9]++){{3}}", re.IGNORECASE)
+# "name at host dot domain", each sign plain, spoken or in brackets. A name has at most 64 characters, so 32 parts.
+_ADDRESS = re.compile(
+    rf"(?<![A-Za-z0-9_%+-])[A-Za-z0-9_%+-]++(?:{_ANY_DOT}[A-Za-z0-9_%+-]++){{0,31}}"
+    rf"(@|\x20+at\x20+|{_AT})[A-Za-z0-9-]++(?:{_ANY_DOT}[A-Za-z0-9-]++)*{_ANY_DOT}[A-Za-z][A-Za-z0-9-]*+",
     re.IGNORECASE,
 )
-_SPOKEN_DOT = re.compile(r"\x20+dot\x20+", re.IGNORECASE)
 _NOT_LATIN = re.compile(r"[^\x00-\xFF]")
 _BRACKETED = re.compile(r"[\[({<]\x20*(?:at|dot|@|\.)\x20*[\])}>]", re.IGNORECASE)
 
@@ -131,11 +137,23 @@ def _signs(text: str) -> Iterator[tuple[int, int, str]]:
     return iter(sorted(edits))
 
 
-def _spoken_signs(text: str) -> Iterator[tuple[int, int, str]]:
-    for m in _SPOKEN_ADDRESS.finditer(text):
-        yield *m.span(1), "@"
-        for dot in _SPOKEN_DOT.finditer(text, m.end(1), m.end()):
-            yield *dot.span(), "."
+def _dots(text: str, start: int, end: int) -> list[tuple[int, int, str]]:
+    return [(*m.span(), ".") for m in _EACH_DOT.finditer(text, start, end) if m.group() != "."]
+
+
+def _number_addresses(text: str) -> Iterator[tuple[int, int, str]]:
+    if _HIDDEN_DOT.search(text):
+        for m in _NUMBER_ADDRESS.finditer(text):
+            yield from _dots(text, *m.span())
+
+
+def _addresses(text: str) -> Iterator[tuple[int, int, str]]:
+    """Signs that complete an address. Without a disguised dot, "at" is prose, as in "look at example.com"."""
+    if _HIDDEN_DOT.search(text):
+        for m in _ADDRESS.finditer(text):
+            before, after = _dots(text, m.start(), m.start(1)), _dots(text, m.end(1), m.end())
+            if before or after:
+                yield from (*before, (*m.span(1), "@"), *after)
 
 
 def _may_be_disguised(text: str) -> bool:
@@ -149,7 +167,7 @@ def disguised(text: str) -> list[Span]:
     if not _may_be_disguised(text):
         return []
     tape = Tape(text)
-    for transducer in (_lookalikes, _spelled_digits, _signs, _spoken_signs):
+    for transducer in (_lookalikes, _spelled_digits, _number_addresses, _addresses, _signs):
         tape.replace(transducer(tape.text))
     if tape.text == text:
         return []
@@ -157,9 +175,9 @@ def disguised(text: str) -> list[Span]:
 
 
 def all_spans(text: str | None) -> tuple[list[Span], list[Span]]:
-    """The plain identifiers of a text, and those together with the disguised ones that overlap none of their kind."""
+    """The plain identifiers of a text, and those together with the disguised ones that none of their kind covers whole."""
     plain = identifiers(text or "")
-    more = [s for s in disguised(text or "") if not any(s[0] == k and s[1] < b and a < s[2] for k, a, b in plain)]
+    more = [s for s in disguised(text or "") if not any(s[0] == k and a <= s[1] and s[2] <= b for k, a, b in plain)]
     return plain, sorted(plain + more, key=lambda s: (KINDS.index(s[0]), s[1], s[2]))
 
 
@@ -199,12 +217,15 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
 
 def mask_personal_data(text: str | None, mask: str = "[{kind}]") -> str | None:
-    """The text with every identifier, plain or disguised, replaced by a mask that names its kind."""
+    """The text with every identifier, plain or disguised, replaced by a mask that names its kind.
+
+    Identifiers that overlap share the mask of the one that starts first, the longest of these.
+    """
     if text is None:
         return None
     out, last = [], 0
-    for kind, start, end in sorted(all_spans(text)[1], key=lambda s: s[1:]):
+    for kind, start, end in sorted(all_spans(text)[1], key=lambda s: (s[1], -s[2])):
         if start >= last:
             out += [text[last:start], mask.format(kind=kind)]
-            last = end
+        last = max(last, end)
     return "".join([*out, text[last:]])

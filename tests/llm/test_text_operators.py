@@ -80,6 +80,29 @@ def test_disguised_personal_data_maps_back_to_the_source():
     assert personal_data.all_spans(None) == ([], [])
 
 
+@pytest.mark.parametrize(
+    ("kind", "hidden"),
+    [
+        ("email", "j\N{CYRILLIC SMALL LETTER O}hn.smith@example.com"),
+        ("phone", "+49 170 1234 five six seven"),
+        ("email", "jane (at) mail dot org"),
+        ("email", "jane@mail dot org"),
+        ("email", "jane at mail [dot] org"),
+        ("email", "jane dot doe at mail dot example.org"),
+        ("ip", "192 dot 168 dot 0 dot 1"),
+    ],
+)
+def test_partly_disguised_personal_data_is_found_whole(kind, hidden):
+    # Invented identifiers.
+    text = f"Ask for {hidden}, please"
+    assert (kind, 8, 8 + len(hidden)) in personal_data.all_spans(text)[1]
+    assert personal_data.mask_personal_data(text) == f"Ask for [{kind}], please"
+
+
+def test_prose_with_at_and_dot_is_no_address():
+    assert personal_data.all_spans("look at example.com, the server at 10 dot 5 or one dot") == ([], [])
+
+
 def test_repeated_passages_stay_only_where_they_came_first(spark):
     passage = "First we walked along the river bank. Then we crossed the old stone bridge slowly. After that the rain began to fall on us."
     rows = [(1, "Intro one. " + passage), (2, passage + " Own ending."), (3, None), (4, "Short. Short. Short.")]
