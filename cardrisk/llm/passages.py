@@ -2,13 +2,16 @@
 
 Every sentence starts a span: the shortest run from there on that has several
 sentences and enough words. Equal spans are found across the whole corpus by their
-hashes, and a sentence goes if a span that covers it occurred earlier.
+hashes, and a sentence goes if a span that covers it occurred earlier. Long sentences
+are cut into pieces that count as sentences, at places that depend only on the words
+nearby, so that a passage is cut alike wherever it stands.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 import xxhash
@@ -20,16 +23,38 @@ from cardrisk.llm.common import stored, unused_name
 
 MIN_SENTENCES = 3
 MIN_WORDS = 20
+CUT_WINDOW = 8  # of so many words in a row without a boundary, one starts a new piece
 # Text copied from the web often lost its full stops, so commas, line ends and a capital
 # after a small letter end a sentence too. A passage pasted into one is then still found.
 _BOUNDARY = re.compile(r"(?<=[.!?,;:])\s+|\s*\n\s*|(?<=[a-zß-ÿ])\s+(?=[A-ZÀ-ÖØ-Þ])")
 
 
+_WORD = re.compile(r"\S+")
+
+
+@lru_cache(maxsize=100_000)
+def _order(word: str) -> int:
+    return xxhash.xxh3_64_intdigest(word.lower())
+
+
+def _pieces(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
+    """A sentence, cut before the word with the smallest hash of every `CUT_WINDOW` words in a row."""
+    words = [m.span() for m in _WORD.finditer(text, start, end)]
+    order = [_order(text[a:b]) for a, b in words]
+    last = 0
+    for k in range(len(words) - CUT_WINDOW + 1):
+        window = order[k : k + CUT_WINDOW]
+        if (cut := k + window.index(min(window))) > last:
+            yield words[last][0], words[cut - 1][1]
+            last = cut
+    yield words[last][0], end
+
+
 def sentences(text: str) -> list[tuple[int, int]]:
-    """(start, end) of each sentence, in order, without the white space between them."""
+    """(start, end) of each sentence or piece of a long one, in order, without the white space between them."""
     cuts = [m.span() for m in _BOUNDARY.finditer(text)]
     starts, ends = [0, *(b for _, b in cuts)], [*(a for a, _ in cuts), len(text)]
-    return [(a, b) for a, b in zip(starts, ends, strict=True) if text[a:b].strip()]
+    return [piece for a, b in zip(starts, ends, strict=True) if text[a:b].strip() for piece in _pieces(text, a, b)]
 
 
 def spans(text: str, min_sentences: int, min_words: int) -> Iterator[tuple[int, int, int]]:

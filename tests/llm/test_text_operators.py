@@ -3,10 +3,11 @@
 import itertools
 import random
 
+import numpy as np
 import pytest
 import xxhash
 
-from cardrisk.llm import decontaminate, lines, passages, personal_data, quotations, secrets, simhash, toxicity
+from cardrisk.llm import decontaminate, lines, mixing, passages, personal_data, quotations, secrets, simhash, terms, toxicity
 
 SCHEMA = "doc_id long, text string, source string, fingerprint string"
 
@@ -110,6 +111,15 @@ def test_repeated_passages_stay_only_where_they_came_first(spark):
     assert found == {1: rows[0][1], 2: "Own ending.", 3: None, 4: rows[3][1]}
 
 
+def test_passages_without_full_stops_are_found_inside_sentences():
+    random.seed(8)
+    for _ in range(200):
+        passage, *around = ([f"w{random.randrange(5000)}" for _ in range(50)] for _ in range(5))
+        one, two = (" ".join(a + passage + b) for a, b in (around[:2], around[2:]))
+        found = [{h for h, _, _ in passages.spans(t, passages.MIN_SENTENCES, passages.MIN_WORDS)} for t in (one, two)]
+        assert found[0] & found[1]
+
+
 def test_quotations_link_replies_in_order(spark):
     rows = [("m", 1, "Hello all"), ("m", 2, "> hello  all\nHi"), ("m", 3, "> > Hello all\n> Hi\nBye"), ("m", 4, "> unknown\nx"), ("m", 5, None)]
     found = quotations.link_quotations(spark.createDataFrame(rows, "box string, n long, text string"), "box", "n").orderBy("n").collect()
