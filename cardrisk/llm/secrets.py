@@ -1,7 +1,7 @@
 """Secrets in texts, judged by how many owners across the corpus hold the same value.
 
 Patterns alone can't tell a leaked key from one that manuals print. A value that
-many owners share is an example; a value that only one owner has, in one or few of
+many owners or repositories share is an example; a value that only one owner has, in one or few of
 their repositories, may be live. Candidates are therefore counted over the whole
 corpus by the hash of their value before they are judged.
 """
@@ -29,6 +29,7 @@ PATTERNS = {
 BASE_KINDS = ("assign", "access", "hex")
 SPAN = "struct<start:int,rank:int,end:int,kind:string,value:string>"
 MIN_SHARED_OWNERS = 3
+MIN_SHARED_REPOSITORIES = 10  # an owner may use a live value in a few repositories of their own
 MIN_DISTINCT_CHARACTERS = 8
 
 
@@ -79,14 +80,15 @@ def find_secrets(
     repository_col: str = "doc_id",
     owner_col: str = "source",
     min_shared_owners: int = MIN_SHARED_OWNERS,
+    min_shared_repositories: int = MIN_SHARED_REPOSITORIES,
 ) -> DataFrame:
     """One row per document with the secrets in its whole text.
 
     `n_assign`, `n_access` and `n_hex` count the base kinds, and `base_sha256` is the
     digest of their spans; `spans` lists all spans as kind:start:end in code points, by
     start and then kind. `n_copied` counts spans whose value at least
-    `min_shared_owners` owners have, and `n_live` those that fewer have and that use at
-    least eight different characters.
+    `min_shared_owners` owners or `min_shared_repositories` repositories have, and
+    `n_live` the others that use at least eight different characters.
 
     A null text counts as empty; a null owner or repository is not counted as one.
     Repeated rows give repeated results. A document without an id gets its spans, but
@@ -105,7 +107,8 @@ def find_secrets(
     candidates = scanned.select("id", "repository", "owner", F.explode("spans").alias("span")).select(
         "id", "repository", "owner", "span", F.sha2("span.value", 256).alias("value_hash")
     )
-    live = (F.col("owners") < min_shared_owners) & (
+    copied = (F.col("owners") >= min_shared_owners) | (F.col("repositories") >= min_shared_repositories)
+    live = ~copied & (
         F.size(F.array_distinct(F.split("span.value", ""))) >= MIN_DISTINCT_CHARACTERS
     )
     judged = (
@@ -115,7 +118,7 @@ def find_secrets(
         .groupBy("id")
         .agg(
             F.count_if(live).alias("n_live"),
-            F.count_if(F.col("owners") >= min_shared_owners).alias("n_copied"),
+            F.count_if(copied).alias("n_copied"),
         )
     )
     base = F.filter("spans", lambda s: s["kind"].isin(*BASE_KINDS))

@@ -136,6 +136,13 @@ def test_secrets_have_code_point_offsets_and_owners(spark):
     assert (found[9].n_assign, found[9].n_live) == (1, 1) and found[10].spans == ""
 
 
+def test_secrets_in_many_documents_of_one_source_are_copied(spark):
+    # Invented credentials.
+    rows = [(k, "token: Zyxwvut98765q", "s") for k in range(20)] + [(30 + k, "token: Qwertzu45678b", "s") for k in range(2)]
+    found = {r.doc_id: (r.n_copied, r.n_live) for r in secrets.find_secrets(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert found == {k: (1, 0) for k in range(20)} | {30: (0, 1), 31: (0, 1)}
+
+
 def test_toxicity_finds_held_out_documents(spark):
     random.seed(3)
     rows = [(k, " ".join(random.choices("sun moon star sea tree road".split(), k=20)) + (" dreadfool" if k % 4 == 0 else ""), int(k % 4 == 0)) for k in range(300)]
