@@ -100,7 +100,7 @@ def _covering(sample: DataFrame, terms: list[str], limit: int) -> list[str]:
                 yield pa.RecordBatch.from_arrays([texts, pa.array(found, pa.int32())], names=["text", "term"])
 
     # Copies of one text count once, so that its own rare words don't look typical.
-    texts = sample.select("text", F.xxhash64(F.substring("text", 1, 200)).alias("key"))
+    texts = sample.select("text", F.xxhash64("text").alias("key"))
     found = texts.mapInArrow(occurrences, "text bigint, term int").distinct().toArrow()
     inside: dict[int, set[int]] = {}
     for text, term in zip(found["text"].to_pylist(), found["term"].to_pylist(), strict=True):

@@ -143,6 +143,13 @@ def test_secrets_in_many_documents_of_one_source_are_copied(spark):
     assert found == {k: (1, 0) for k in range(20)} | {30: (0, 1), 31: (0, 1)}
 
 
+def test_terms_of_texts_with_a_common_header_are_chosen(spark):
+    header = "archive of letters " * 15
+    rows = [(f"{header} number{k} {'dreadfool' if k % 2 else 'pleasant'}", k % 2) for k in range(40)]
+    found = terms.telling_terms(spark.createDataFrame(rows, "text string, toxic int"), "toxic", 10)
+    assert any("dreadfool".startswith(t.rstrip("*")) for t in found)
+
+
 def test_toxicity_finds_held_out_documents(spark):
     random.seed(3)
     rows = [(k, " ".join(random.choices("sun moon star sea tree road".split(), k=20)) + (" dreadfool" if k % 4 == 0 else ""), int(k % 4 == 0)) for k in range(300)]
