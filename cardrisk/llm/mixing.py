@@ -4,7 +4,8 @@ Most documents carry no domain label. A classifier trained on the labelled ones
 every document a probability for each domain, and its tokens count towards all domains
 by these probabilities. The result is a rate for each document, how often to use it on
 average: the nonnegative rates nearest to 1 whose expected domain totals match the
-targets, found by projected gradient steps that each take one pass over the corpus.
+targets. Such a rate depends on the probabilities through one weight for each domain,
+found by Newton steps that each take one pass over the corpus.
 """
 
 from __future__ import annotations
@@ -21,9 +22,11 @@ from cardrisk.llm.terms import features, labelled_sample, telling_terms
 
 MAX_LABELLED = 10_000  # labelled texts to learn the domains from
 MAX_TERMS = 100  # typical terms of each domain
-EVENNESS = 0.001  # how much rates away from 1 weigh against missed targets
-TOLERANCE = 0.002  # largest accepted gap between a domain's share and its target, and change in one step
-MAX_STEPS = 60
+EVENNESS = 0.001  # how much rates away from 1 weigh against missed targets at first
+LEAST_EVENNESS = 1e-8  # and at last, if targets are still missed
+TOLERANCE = 0.002  # largest accepted gap between a domain's share and its target
+STEP_SIZES = (1, 0.5, 0.25, 0.1, 0.01)  # parts of a Newton step that are tried in the same pass
+MAX_STEPS = 20  # for each evenness
 
 
 def fit_domains(x: np.ndarray, y: np.ndarray, domains: int, penalty: float = 1.0, steps: int = 300) -> np.ndarray:
@@ -90,42 +93,58 @@ def domain_posteriors(
     return F.arrow_udf(apply, "tokens bigint, p array<double>").asNondeterministic()(F.col(text_col).cast("string"))
 
 
-def rates(p: np.ndarray, steps: list[tuple[float, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """The rate of each document after the given gradient steps, and the point where the next one starts.
+def rates(p: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """How often to use each document, by its probabilities and the weight of each domain."""
+    return np.maximum(0, 1 + p @ weights)
 
-    A step is (momentum, gap): the gap between the domain shares reached and wanted. The
-    rates start at 1 and follow from the steps alone, so they aren't stored between passes.
-    """
-    rate = ahead = np.ones(len(p))
-    for momentum, gap in steps:
-        after = np.maximum(0, ahead - (p @ gap + EVENNESS * (ahead - 1)) / (1 + EVENNESS))
-        rate, ahead = after, after + momentum * (after - rate)
-    return rate, ahead
 
+def fit_rates(weighted: DataFrame, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The weights of the domains for (tokens, p) rows, and the shares of all tokens that they reach.
 
-def fit_rates(weighted: DataFrame, target: np.ndarray) -> list[tuple[float, np.ndarray]]:
-    """Projected gradient steps for (tokens, p) rows towards the target shares of all tokens."""
+    Evenness is lowered until every domain is within the tolerance of its target. If none
+    is low enough, as for a domain that no text belongs to, the evenest rates stay that
+    come as close as any.
+    """
+    k = len(target)
     total = weighted.agg(F.sum("tokens")).first()[0] or 0
-    steps: list[tuple[float, np.ndarray]] = []
-    reached = None
-    while total and len(steps) < MAX_STEPS:
+    if not total:
+        return np.zeros(k), np.zeros(k)
 
-        def shares(batches: Iterator[pa.RecordBatch], steps: list = steps) -> Iterator[pa.RecordBatch]:
-            sums = np.zeros((len(target), 2))
-            for batch in batches:
-                p = np.array(batch.column(1).to_pylist()).reshape(-1, len(target))
-                tokens = p * batch.column(0).to_numpy()[:, None]
-                sums += tokens.T @ np.column_stack(rates(p, steps))
-            columns = [pa.array(range(len(target)), pa.int32()), pa.array(sums[:, 0]), pa.array(sums[:, 1])]
-            yield pa.RecordBatch.from_arrays(columns, names=["domain", "rate", "ahead"])
+    def measured(tries: list[np.ndarray]) -> list[tuple[np.ndarray, float, np.ndarray, np.ndarray]]:
+        """(weights, half the mean squared rate, shares, their slopes) for each of the weights."""
 
-        sums = weighted.select("tokens", "p").mapInArrow(shares, "domain int, rate double, ahead double")
-        found = np.array(sums.groupBy("domain").agg(F.sum("rate"), F.sum("ahead")).orderBy("domain").collect())[:, 1:] / total
-        if reached is not None and np.abs(found[:, 0] - reached).max() < TOLERANCE and np.abs(found[:, 0] - target).max() < TOLERANCE:
-            break
-        reached = found[:, 0]
-        steps = [*steps, (len(steps) / (len(steps) + 3), found[:, 1] - target)]
-    return steps
+        def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            out = np.zeros((len(tries), 1 + k + k * k))
+            for batch in batches:
+                p = np.array(batch.column(1).to_pylist()).reshape(-1, k)
+                tokens = batch.column(0).to_numpy()
+                for row, weights in zip(out, tries, strict=True):
+                    rate = rates(p, weights)
+                    used = p * (tokens * (rate > 0))[:, None]
+                    row += np.concatenate([[tokens @ rate**2 / 2], used.T @ rate, (used.T @ p).ravel()])
+            yield pa.RecordBatch.from_arrays([pa.array(range(out.size), pa.int32()), pa.array(out.ravel())], names=["k", "value"])
+
+        found = weighted.select("tokens", "p").mapInArrow(sums, "k int, value double").groupBy("k").agg(F.sum("value")).orderBy("k").collect()
+        rows = np.array([r[1] for r in found]).reshape(len(tries), -1) / total
+        return [(w, r[0], r[1 : k + 1], r[k + 1 :].reshape(k, k)) for w, r in zip(tries, rows, strict=True)]
+
+    now = measured([np.zeros(k)])[0]
+    evenness, ends = EVENNESS, []
+    while evenness >= LEAST_EVENNESS:
+        for _ in range(MAX_STEPS):
+            weights, _, shares, slopes = now
+            gap = shares - target + evenness * weights
+            if np.abs(gap).max() < TOLERANCE / 10:
+                break
+            step = np.linalg.solve(slopes + evenness * np.eye(k), gap)
+            tried = measured([weights - size * step for size in STEP_SIZES])
+            now = min(tried, key=lambda t: t[1] - t[0] @ target + evenness / 2 * t[0] @ t[0])
+        ends.append((np.abs(now[2] - target).max(), now[0], now[2]))
+        if ends[-1][0] < TOLERANCE:
+            return now[0], now[2]
+        evenness /= 10
+    closest = min(gap for gap, _, _ in ends)
+    return next((weights, shares) for gap, weights, shares in ends if gap <= closest + TOLERANCE)
 
 
 def mix(
@@ -136,13 +155,14 @@ def mix(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """`docs` with `mix_tokens`, `mix_posterior`, `mix_rate` and `mix_copies`.
+    """`docs` with `mix_tokens`, `mix_posterior`, `mix_rate`, `mix_copies` and `mix_shares`.
 
     `domain` is a column of `labels` that names the domain of a labelled document, and
     `targets` gives each domain's weight in the mixture, which has as many tokens as
     `docs`. `mix_rate` says how often to use a document on average and `mix_copies`
-    rounds it up or down by a hash of the id, so that totals stay right. No row is
-    dropped; a null or empty text has no tokens and the rate of its posterior.
+    rounds it up or down by a hash of the id, so that totals stay right. `mix_shares`,
+    the same in every row, holds the share of `mix_tokens` that each domain reaches by
+    the rates; a target that the texts can't fill shows there. No row is dropped; a null or empty text has no tokens and the rate of its posterior.
     """
     total = sum(targets.values())
     wanted = np.array([w / total for w in targets.values()])
@@ -150,11 +170,11 @@ def mix(
     found = domain_posteriors(docs, labels, domain, list(targets), id_col, text_col)
     kept = [c for c in docs.columns if not c.lower().startswith("mix_")]
     scored = stored(docs.select(*[F.col(f"`{c}`") for c in kept], found.alias(name)), "mixed-documents")
-    steps = fit_rates(scored.select(f"{name}.tokens", f"{name}.p"), wanted)
+    weights, shares = fit_rates(scored.select(f"{name}.tokens", f"{name}.p"), wanted)
 
     def final(posteriors: pa.Array) -> pa.Array:
         p = np.array(posteriors.to_pylist()).reshape(-1, len(wanted))
-        return pa.array(rates(p, steps)[0])
+        return pa.array(rates(p, weights))
 
     rate = F.arrow_udf(final, "double").asNondeterministic()(F.col(f"{name}.p"))
     chance = F.pmod(F.xxhash64(F.col(id_col)), F.lit(1_000_003)) / 1_000_003.0
@@ -164,6 +184,7 @@ def mix(
         F.map_from_arrays(F.array(*[F.lit(d) for d in targets]), F.col(f"{name}.p")).alias("mix_posterior"),
         "mix_rate",
         (F.floor("mix_rate") + (chance < F.col("mix_rate") - F.floor("mix_rate")).cast("int")).cast("long").alias("mix_copies"),
+        F.create_map(*[F.lit(x) for pair in zip(targets, shares.tolist(), strict=True) for x in pair]).alias("mix_shares"),
     )
 
 

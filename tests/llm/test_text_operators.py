@@ -120,6 +120,18 @@ def test_passages_without_full_stops_are_found_inside_sentences():
         assert found[0] & found[1]
 
 
+def test_rare_domains_reach_their_shares(spark):
+    rows = [(100, [0.97, 0.03] if k % 1000 == 0 else [0.0, 1.0]) for k in range(5000)]
+    table = spark.createDataFrame(rows, "tokens long, p array<double>")
+    weights, shares = mixing.fit_rates(table, np.array([0.02, 0.98]))
+    assert abs(shares[0] - 0.02) < mixing.TOLERANCE
+    p = np.array([p for _, p in rows])
+    assert np.allclose(mixing.rates(p, weights) @ p / len(p), shares)
+    # No text belongs to the first domain, so its target can't be reached.
+    weights, shares = mixing.fit_rates(table.where("p[0] = 0"), np.array([0.02, 0.98]))
+    assert shares[0] == 0 and np.abs(weights).max() < 100
+
+
 def test_quotations_link_replies_in_order(spark):
     rows = [("m", 1, "Hello all"), ("m", 2, "> hello  all\nHi"), ("m", 3, "> > Hello all\n> Hi\nBye"), ("m", 4, "> unknown\nx"), ("m", 5, None)]
     found = quotations.link_quotations(spark.createDataFrame(rows, "box string, n long, text string"), "box", "n").orderBy("n").collect()
