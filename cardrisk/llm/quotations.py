@@ -9,6 +9,8 @@ the quotes. Everything is a column expression or a join.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,24 +25,40 @@ def _level(line: Column) -> Column:
     return F.length(F.regexp_replace(marks, r"[ \t]", ""))
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def passages(text: Column) -> Column:
-    """The text as an array of {level, text}: runs of lines with the same quote level, marks removed.
+    """The text as an array of {level, text}: paragraphs with the same quote level, marks removed.
 
-    Level 0 is the author's own text. Blank lines neither end a run nor count.
+    Level 0 is the author's own text. A passage ends at a blank line or where the level
+    changes, so that a reply may quote single paragraphs or answer between them.
     """
-    lines = F.filter(F.split(F.coalesce(text.cast("string"), F.lit("")), r"\r?\n"), lambda s: F.trim(F.regexp_replace(s, _MARKS, "")) != "")
-    levelled = F.transform(lines, lambda s: F.struct(_level(s).alias("level"), F.regexp_replace(s, _MARKS, "").alias("text")))
-    numbered = F.transform(levelled, lambda p, i: F.struct(i.alias("i"), p["level"].alias("level"), p["text"].alias("text")))
-    starts = F.filter(numbered, lambda p: (p["i"] == 0) | (F.get(levelled["level"], p["i"] - 1) != p["level"]))
-    ends = F.transform(starts, lambda p, k: F.coalesce(F.get(starts["i"], k + 1), F.size(levelled)))
-    return F.transform(
-        F.arrays_zip(starts.alias("start"), ends.alias("end")),
-        lambda r: F.struct(
-            r["start"]["level"].alias("level"),
-            F.array_join(F.slice(levelled["text"], r["start"]["i"] + 1, r["end"] - r["start"]["i"]), "\n").alias("text"),
-        ),
+    lines = F.transform(
+        F.split(F.coalesce(text.cast("string"), F.lit("")), r"\r?\n"),
+        lambda s, i: F.struct(i.alias("i"), _level(s).alias("level"), F.regexp_replace(s, _MARKS, "").alias("text")),
     )
 
+    def runs(kept: Column) -> Column:
+        def start(p: Column, k: Column) -> Column:
+            before = F.get(kept, k - 1)
+            return F.when((k == 0) | (before["level"] != p["level"]) | (before["i"] != p["i"] - 1), k)
+
+        def cut(starts: Column) -> Column:
+            return F.transform(
+                starts,
+                lambda a, k: F.struct(
+                    F.get(kept, a)["level"].alias("level"),
+                    F.array_join(F.slice(kept, a + 1, F.coalesce(F.get(starts, k + 1), F.size(kept)) - a)["text"], "\n").alias("text"),
+                ),
+            )
+
+        return _with(F.filter(F.transform(kept, start), lambda k: k.isNotNull()), cut)
+
+    return _with(F.filter(lines, lambda p: F.trim(p["text"]) != ""), runs)
+
 
 def passage_hash(text: Column) -> Column:
     """Equal for passages that differ only in case, white space or the marks of re-wrapped quotes."""

@@ -140,6 +140,19 @@ def test_quotations_link_replies_in_order(spark):
     ]
 
 
+def test_quotes_of_single_paragraphs_link(spark):
+    # Invented messages.
+    rows = [
+        ("m", 1, "First point.\n\nSecond point\ngoes on.\n\nThird point."),
+        ("m", 2, "Another subject."),
+        ("m", 3, "> Second point\n> goes on.\n\nAgreed."),
+        ("m", 4, "> First point.\nYes.\n> \n> Third point.\nNo."),
+    ]
+    found = quotations.link_quotations(spark.createDataFrame(rows, "box string, n long, text string"), "box", "n").orderBy("n").collect()
+    assert [(r.reply_to, r.conversation, r.n_linked) for r in found] == [(None, 1, 0), (None, 2, 0), (1, 1, 1), (1, 1, 2)]
+    assert found[3].text == "Yes.\nNo."
+
+
 def test_secrets_have_code_point_offsets_and_owners(spark):
     # Invented credentials.
     rows = [(k, "é😀 password = 'Abcdefgh12345' deadbeefdeadbeef", f"s{k}") for k in range(3)] + [(9, "token: Zyxwvut98765q", "s1"), (10, None, None)]
