@@ -265,22 +265,25 @@ def score_based_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def temporal_validation(spark: SparkSession, tables_dir: str, cutoff: dt.date = dt.date(2025, 3, 1)) -> DataFrame:
-    """Train on as-of months up to ``cutoff``, test on later months; label = delinquent next cycle."""
-    resolved = st.resolve_statements(statements(spark, tables_dir))
+MISSING_LEDGER_INPUT = 0.0  # what the linear model reads where an account-month has no value; `months_present` tells it apart
+
+
+def monthly_design(accounts: DataFrame, resolved: DataFrame) -> DataFrame:
+    """id, as_of, default label and ledger features of every account-month in the ledger of a labelled account."""
     months = 6
     spread = resolved.select(
         "account_id", "cycle_month", "status", "bill_amt", "pay_amt",
         F.explode(F.sequence(F.lit(1), F.lit(months))).alias("k"),
     ).withColumn("as_of", F.add_months("cycle_month", F.col("k") - 1))
-    aggs = []
+    aggs = [F.min("k").alias("_latest")]
     for i in range(1, months + 1):
         aggs.append(F.max(F.when(F.col("k") == i, F.col("status"))).cast("int").alias(f"pay_{i}"))
     for i in range(1, months + 1):
         aggs.append(F.max(F.when(F.col("k") == i, F.col("bill_amt"))).cast("double").alias(f"bill_amt{i}"))
     for i in range(1, months + 1):
         aggs.append(F.max(F.when(F.col("k") == i, F.col("pay_amt"))).cast("double").alias(f"pay_amt{i}"))
-    wide = spread.groupBy("account_id", "as_of").agg(*aggs)
+    # Months after an account's statements are not months of the ledger.
+    wide = spread.groupBy("account_id", "as_of").agg(*aggs).where("_latest = 1")
     pays = [F.col(f"pay_{i}") for i in range(1, months + 1)]
     wide = wide.withColumns(
         {
@@ -291,15 +294,26 @@ def temporal_validation(spark: SparkSession, tables_dir: str, cutoff: dt.date =
             "months_present": sum((F.when(p.isNotNull(), 1).otherwise(0) for p in pays), F.lit(0)),
         }
     )
-    nxt = resolved.select(
-        "account_id", F.add_months("cycle_month", -1).alias("as_of"),
-        F.when(F.col("status") >= 1, 1).otherwise(0).alias(TARGET),
-    ).where(F.col("status").isNotNull())
-    labelled = wide.join(nxt, ["account_id", "as_of"]).where(F.col("months_present") == months)
-    values = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in LEDGER_FEATURES]
-    design = labelled.select(F.col("account_id").alias("id"), "as_of", TARGET, F.array(*values).alias("features"))
+    # An account listed more than once has defaulted if any of its rows says so.
+    labels = accounts.groupBy(F.col("id").cast("long").alias("account_id")).agg(
+        F.max(F.col("default_payment_next_month").cast("int")).alias(TARGET)
+    )
+    values = [F.coalesce(F.col(c).cast("double"), F.lit(MISSING_LEDGER_INPUT)) for c in LEDGER_FEATURES]
+    return wide.join(labels.where(F.col(TARGET).isNotNull()), "account_id").select(
+        F.col("account_id").alias("id"), "as_of", TARGET, F.array(*values).alias("features")
+    )
+
+
+def temporal_validation(spark: SparkSession, tables_dir: str, cutoff: dt.date = dt.date(2025, 3, 1)) -> DataFrame:
+    """Train the default model on account-months up to ``cutoff`` and test it on later ones.
+
+    Statements after the snapshot month show the outcome already, so their months are
+    scored as a group of their own, ``after_outcome``.
+    """
+    design = monthly_design(card_accounts(spark, tables_dir), st.resolve_statements(statements(spark, tables_dir)))
+    design = design.checkpoint(eager=True)
     train = design.where(F.col("as_of") <= F.lit(cutoff))
-    test = design.where(F.col("as_of") > F.lit(cutoff))
+    later = design.where(F.col("as_of") > F.lit(cutoff))
     means, devs = models.feature_stats(train, len(LEDGER_FEATURES))
     model = models.fit_logistic(models.standardize(train, means, devs))
     p = models.logistic_column(list(model.coefficients), float(model.intercept))
@@ -309,9 +323,12 @@ def temporal_validation(spark: SparkSession, tables_dir: str, cutoff: dt.date =
         stats = scored.agg(
             F.min("as_of").alias("first_month"), F.max("as_of").alias("last_month"),
             F.count(F.lit(1)).cast("long").alias("rows"),
-            (F.lit(100.0) * F.avg(TARGET)).alias("delinquent_next_pct"),
+            (F.lit(100.0) * F.avg(TARGET)).alias("default_rate_pct"),
         )
         auc = evaluation.roc_auc(scored, "p").select("auc")
-        return stats.crossJoin(auc).select(F.lit(role).alias("role"), "*")
+        return stats.join(auc, F.lit(True), "left").select(F.lit(role).alias("role"), "*")
 
-    return summary(train, "train").unionByName(summary(test, "test"))
+    known = F.col("as_of") <= F.lit(st.SNAPSHOT_CYCLE)
+    return summary(train, "train").unionByName(summary(later.where(known), "test")).unionByName(
+        summary(later.where(~known), "after_outcome")
+    )

@@ -1,5 +1,6 @@
 """Model invariants: exact split quotas, scaling, logistic optimum, boosted scores and additive attributions."""
 
+import datetime as dt
 import math
 import os
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from cardrisk.operators import evaluation, explain, models, sampling
 from cardrisk.plans import modelling
 from cardrisk.plans.accounts import load_clean
+from cardrisk.session import work_path
 from oracle import assert_same_rows, duckdb_result
 
 
@@ -206,3 +208,13 @@ def test_small_test_set_with_repeated_ids_still_has_its_metrics(run, spark):
     assert len(record) == 1 and record[0].test_customers == 6
     found = small.attributions()
     assert found.count() == found.select("id", "feature").distinct().count() == rows.select("id").distinct().count() * len(run.feature_names)
+
+
+def test_every_account_month_has_its_default_label(spark):
+    months = [dt.date(2025, m, 1) for m in (1, 2, 3)]
+    ledger = [(a, m, None if m.month == 2 else 1, 10.0, 5.0) for a in (1, 2, 3) for m in months]
+    resolved = spark.createDataFrame(ledger, "account_id long, cycle_month date, status int, bill_amt double, pay_amt double")
+    accounts = spark.createDataFrame([(1, 1), (2, 0), (2, 0)], "id long, default_payment_next_month int")
+    found = modelling.monthly_design(accounts, resolved).collect()
+    assert sorted((r.id, r.as_of, r[models.TARGET]) for r in found) == [(a, m, int(a == 1)) for a in (1, 2) for m in months]
+    assert all(x is not None for r in found for x in r.features)
