@@ -188,7 +188,7 @@ def train_and_evaluate_models(spark: SparkSession, tables_dir: str, sample_size:
     coefficients = models.coefficient_table(spark, list(run.logistic.coefficients))
     sinks.write_csv(coefficients, f"{out}/logistic_coefficients")
     sinks.write_csv(evaluation.lift_table(run.boosted_scores(), "p"), f"{out}/lift_table")
-    sinks.write_csv(roc_curves(run), f"{out}/roc_points")
+    sinks.write_csv(roc_curves(run), f"{out}/roc_points", single_file=False)
     sample = sampling.sample_rows(run.test, sample_size, identity=SPLIT_IDENTITY)
     sinks.write_csv(explain.attribution_summary(run.attributions(sample)), f"{out}/attribution_summary")
     record = metrics_record(run)

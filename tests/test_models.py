@@ -218,3 +218,12 @@ def test_every_account_month_has_its_default_label(spark):
     found = modelling.monthly_design(accounts, resolved).collect()
     assert sorted((r.id, r.as_of, r[models.TARGET]) for r in found) == [(a, m, int(a == 1)) for a in (1, 2) for m in months]
     assert all(x is not None for r in found for x in r.features)
+
+
+def test_roc_points_are_written_by_partition(run, spark, sf001, monkeypatch):
+    points = modelling.roc_curves(run).repartition(3).checkpoint()
+    monkeypatch.setattr(modelling, "account_run", lambda *_: run)
+    monkeypatch.setattr(modelling, "roc_curves", lambda _: points)
+    modelling.train_and_evaluate_models(spark, sf001, sample_size=20)
+    stored = spark.read.csv(f"{work_path(spark, 'model_reports')}/roc_points", header=True)
+    assert len(stored.inputFiles()) == 3 and stored.count() == points.count()
