@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardrisk.llm import decontaminate, lines, mixing, passages, personal_data, secrets, simhash, toxicity
+from cardrisk.llm import alignment, copies, decontaminate, lines, mixing, passages, personal_data, phrases, secrets, simhash, toxicity
 from cardrisk.sources.tables import read_table
 
 
@@ -52,3 +52,18 @@ def documents_mixed_by_domain(spark: SparkSession, tables_dir: str) -> DataFrame
     """How often to use every document so that the domains get the token shares of `MIXTURE`."""
     documents, labels = (read_table(spark, tables_dir, name) for name in ("documents", "labels"))
     return mixing.mix(documents.select("doc_id", "text"), labels, mixing.label_domain(), MIXTURE).drop("text")
+
+
+def copies_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which document stays of every set of equal texts: the one with the largest id."""
+    return copies.exact_copies(read_table(spark, tables_dir, "documents"), keep="largest")
+
+
+def token_links_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two public tokenizers overlap in every document."""
+    return alignment.token_links(read_table(spark, tables_dir, "documents"))
+
+
+def collocations_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language that hold together best."""
+    return phrases.collocations(read_table(spark, tables_dir, "documents"), per_lang=2000)
