@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardrisk.llm.common import stored, without_ids
+from cardrisk.llm.lines import slices
 
-HELD_BYTES = 32 << 20  # text that the tries of one task hold before they give up a subtree
-BATCH_BYTES = 8 << 20
+HELD_BYTES = 12 << 20  # text that the tries of one task hold before they give up a subtree
+BATCH_BYTES = 1 << 20
 
 
 def shared_length(label: bytes, text: bytes, at: int) -> int:
@@ -151,7 +152,7 @@ def _local_groups(docs: DataFrame, id_col: str, text_col: str, largest: bool, he
             types = (id_type, pa.int64(), pa.int64(), pa.binary(), pa.int64())
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names=schema.names)
 
-        for batch in batches:
+        for batch in slices(batches):
             id_type = batch.schema.field(0).type
             rows = []
             for id_, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
