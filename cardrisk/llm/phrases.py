@@ -24,7 +24,7 @@ from cardrisk.llm.lines import slices
 MIN_COUNT = 10
 COVERED = 0.5
 HELD_PHRASES = 600_000  # phrases that a task counts before it gives up subtrees
-BURST = 50_000  # phrases in a shared container before frequent beginnings leave it
+BURST = 250_000  # phrases in a shared container before frequent beginnings leave it
 FILTER_BITS = 1 << 27  # 16 MB; phrases that share a bit are counted in vain, never lost
 MERGED_TOP = 64  # groups whose best phrases are ranked apart first
 
@@ -50,10 +50,12 @@ def words_of(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarra
     begins[first] = in_word[first]
     new_piece[first] = True
     at = np.flatnonzero(begins)
+    stops = in_word.copy()
+    stops[:-1] &= ~in_word[1:] | begins[1:]
     letters = data[in_word]
-    offsets = np.append(np.cumsum(in_word, dtype=np.int32)[at] - 1, len(letters)).astype(np.int32)
+    offsets = np.cumsum(np.append(0, np.flatnonzero(stops) + 1 - at), dtype=np.int32)
     words = pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(offsets), pa.py_buffer(letters)])
-    return words.dictionary_encode(), np.searchsorted(ends, at, side="right") - 1, np.cumsum(new_piece, dtype=np.int32)[at]
+    return words.dictionary_encode(), np.searchsorted(ends, at, side="right") - 1, np.searchsorted(np.flatnonzero(new_piece), at, side="right")
 
 
 def _mix(before: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -82,7 +84,11 @@ class PhraseTrie:
 
     def word_ids(self, words: list[tuple[str, bytes]]) -> np.ndarray:
         ids = self.ids
-        return np.array([ids.setdefault(w, len(ids)) for w in words], dtype=np.int64)
+        found = list(map(ids.get, words))
+        for k, known in enumerate(found):
+            if known is None:
+                found[k] = ids[words[k]] = len(ids)
+        return np.array(found, dtype=np.int64)
 
     def room_for(self, words: int) -> bool:
         """Whether so many new words still get an id."""
@@ -105,32 +111,40 @@ class PhraseTrie:
 
     @staticmethod
     def _count(container: dict[int, int], phrases: np.ndarray, times: np.ndarray) -> None:
-        get = container.get
-        for phrase, n in zip(phrases.tolist(), times.tolist(), strict=True):
-            container[phrase] = get(phrase, 0) + n
+        new = dict(zip(phrases.tolist(), times.tolist(), strict=True))
+        for phrase in new.keys() & container.keys():
+            new[phrase] += container[phrase]
+        container.update(new)
 
     def _burst(self) -> None:
         """Give the first words that have a hundredth of the shared container their own."""
-        shift = self.bits * (self.length - 1)
-        first, n = np.unique(np.fromiter(self.shared, dtype=np.int64, count=len(self.shared)) >> shift, return_counts=True)
-        moving = {f: {} for f in first[n > len(self.shared) // 100].tolist()}
-        left = {}
-        for phrase, count in self.shared.items():
-            moving.get(phrase >> shift, left)[phrase] = count
-        self.shared = left
-        self.own.update(moving)
-        self.next_burst = len(left) + BURST
+        phrases, times = self._arrays(self.shared)
+        first = phrases >> self.bits * (self.length - 1)
+        order = np.argsort(first, kind="stable")
+        frequent, starts, n = np.unique(first[order], return_index=True, return_counts=True)
+        stay = np.ones(len(phrases), dtype=bool)
+        for k in np.flatnonzero(n > len(phrases) // 100).tolist():
+            moving = order[starts[k] : starts[k] + n[k]]
+            self.own[int(frequent[k])] = dict(zip(phrases[moving].tolist(), times[moving].tolist(), strict=True))
+            stay[moving] = False
+        self.shared = dict(zip(phrases[stay].tolist(), times[stay].tolist(), strict=True))
+        self.next_burst = 2 * max(len(self.shared), BURST)
+
+    @staticmethod
+    def _arrays(container: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
+        keys, values = (np.fromiter(v, dtype=np.int64, count=len(container)) for v in (container, container.values()))
+        return keys, values
 
     def runs(self, everything: bool = False) -> Iterator[pa.RecordBatch]:
         """The largest subtrees as sorted runs if the trie is too full, or all of them."""
         total = len(self.shared) + sum(map(len, self.own.values()))
         if not total or (not everything and total <= self.held):
             return
-        names = list(self.ids)
-        by_name = sorted(range(len(names)), key=names.__getitem__)
-        rank = np.empty(len(names), dtype=np.int64)
-        rank[by_name] = np.arange(len(names))
-        langs, words = pa.array([names[k][0] for k in by_name], pa.string()), pa.array([names[k][1] for k in by_name], pa.binary())
+        langs, words = (pa.array(v, t) for v, t in zip(zip(*self.ids, strict=True), (pa.string(), pa.binary()), strict=True))
+        by_name = pc.sort_indices(words)
+        rank = np.empty(len(words), dtype=np.int64)
+        rank[by_name.to_numpy()] = np.arange(len(words))
+        langs, words = langs.take(by_name), words.take(by_name)
         for first in [None, *sorted(self.own, key=lambda f: -len(self.own[f]))]:
             container = self.shared if first is None else self.own.pop(first)
             if first is None:
@@ -141,7 +155,7 @@ class PhraseTrie:
                 return
 
     def _run(self, container: dict[int, int], rank: np.ndarray, langs: pa.Array, words: pa.Array) -> pa.RecordBatch:
-        phrases, times = (np.fromiter(v, dtype=np.int64, count=len(container)) for v in (container, container.values()))
+        phrases, times = self._arrays(container)
         mask = (1 << self.bits) - 1
         spelled = [rank[phrases >> self.bits * k & mask] for k in reversed(range(self.length))]
         order = np.lexsort(spelled[::-1])
@@ -198,7 +212,10 @@ def phrase_counts(texts: DataFrame, length: int, shorter: DataFrame | None = Non
                 bit = known % np.uint64(FILTER_BITS)
                 passed = (frequent.value[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
                 starts = starts[passed[starts] & passed[starts + 1]]
-            used = np.unique((starts[:, None] + np.arange(length)).ravel())
+            used = np.zeros(len(code), dtype=bool)
+            for k in range(length):
+                used[starts + k] = True
+            used = np.flatnonzero(used)
             pairs, of_word = np.unique(lang[used] << 32 | code[used], return_inverse=True)
             if not trie.room_for(len(pairs)):
                 yield from trie.runs(everything=True)
