@@ -23,8 +23,8 @@ from cardrisk.llm.lines import slices
 
 MIN_COUNT = 10
 COVERED = 0.5
-HELD_PHRASES = 600_000  # phrases that a task counts before it gives up subtrees
-BURST = 250_000  # phrases in a shared container before frequent beginnings leave it
+HELD_PHRASES = 450_000  # phrases that a task counts before it gives up subtrees
+BURST = 200_000  # phrases in a shared container before frequent beginnings leave it
 FILTER_BITS = 1 << 27  # 16 MB; phrases that share a bit are counted in vain, never lost
 MERGED_TOP = 64  # groups whose best phrases are ranked apart first
 
@@ -157,13 +157,18 @@ class PhraseTrie:
     def _run(self, container: dict[int, int], rank: np.ndarray, langs: pa.Array, words: pa.Array) -> pa.RecordBatch:
         phrases, times = self._arrays(container)
         mask = (1 << self.bits) - 1
-        spelled = [rank[phrases >> self.bits * k & mask] for k in reversed(range(self.length))]
-        order = np.lexsort(spelled[::-1])
-        parts = [words.take(pa.array(s[order])) for s in spelled]
-        prefix = pc.binary_join_element_wise(*parts[:2], b" ") if self.length > 1 else parts[0]
-        rest = pc.binary_join_element_wise(*parts[2:], b" ") if self.length > 2 else pa.array([b""] * len(order), pa.binary())
-        columns = [langs.take(pa.array(spelled[0][order])), prefix.cast(pa.string()), rest.cast(pa.string()), pa.array(times[order])]
-        return pa.RecordBatch.from_arrays(columns, names=["lang", "prefix", "rest", "n"])
+        ranked = np.zeros(len(phrases), dtype=np.int64)
+        for k in reversed(range(self.length)):
+            ranked = ranked << self.bits | rank[phrases >> self.bits * k & mask]
+        order = np.argsort(ranked)
+        ranked = ranked[order]
+        spelled = [pa.array(ranked >> self.bits * k & mask) for k in reversed(range(self.length))]
+        parts = [words.take(k) for k in spelled]
+        columns = {"lang": langs.take(spelled[0]), "prefix": parts[0] if self.length == 1 else pc.binary_join_element_wise(*parts[:2], b" ")}
+        if self.length > 2:
+            columns["rest"] = pc.binary_join_element_wise(*parts[2:], b" ")
+        columns = {name: column.cast(pa.string()) for name, column in columns.items()}
+        return pa.RecordBatch.from_pydict(columns | {"n": pa.array(times[order])})
 
 
 def _filter_of(phrases: DataFrame) -> np.ndarray:
@@ -230,9 +235,10 @@ def phrase_counts(texts: DataFrame, length: int, shorter: DataFrame | None = Non
             yield from trie.runs()
         yield from trie.runs(everything=True)
 
-    runs = texts.mapInArrow(count, "lang string, prefix string, rest string, n bigint")
-    merged = runs.repartition("lang", "prefix").groupBy("lang", "prefix", "rest").agg(F.sum("n").alias("n"))
-    return merged.select("lang", F.when(F.col("rest") == "", F.col("prefix")).otherwise(F.concat_ws(" ", "prefix", "rest")).alias("phrase"), "n")
+    parts = ["prefix", "rest"] if length > 2 else ["prefix"]
+    runs = texts.mapInArrow(count, f"lang string, {' string, '.join(parts)} string, n bigint")
+    merged = runs.repartition("lang", "prefix").groupBy("lang", *parts).agg(F.sum("n").alias("n"))
+    return merged.select("lang", F.concat_ws(" ", *parts).alias("phrase"), "n")
 
 
 def _score(a: Column, left: Column, right: Column) -> Column:
