@@ -13,10 +13,11 @@ the counts nor the documents have to fit anywhere as a whole.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
+import re
 from array import array
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,7 @@ from cardrisk.llm.common import stored
 BYTE_LEVEL = "byte_bpe_50k.json"
 PIECES = "piece_bpe_32k.model"
 BLOCK_BYTES = 4 << 20  # text that is aligned and counted together
+TEXTS_AT_ONCE = 250
 KNOWN_WINDOWS = 200_000  # a task forgets its windows beyond so many, which costs time only
 _OF_B = 1 << 24  # added to the ids of B where both stand in one list
 
@@ -41,22 +43,30 @@ def _byte_level_alphabet() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + k): b for k, b in enumerate(hidden)}
 
 
+# How the byte-level tokenizer splits a text before it merges bytes.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_LONG_GAP = re.compile(r"\s{50000}")
+
+
 class Vocabularies:
     """Both tokenizers, and the bytes of each of their tokens. Made from the contents of the two files."""
 
     def __init__(self, byte_level: str, pieces: bytes):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
         from sentencepiece import SentencePieceProcessor
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
-        self.a = Tokenizer.from_str(byte_level)
-        self.a.encode_special_tokens = True  # their strings in a text are ordinary text
+        described, of = json.loads(byte_level), _byte_level_alphabet()
+        special = {t["content"] for t in described["added_tokens"]}
+        ranks = {bytes(of[c] for c in t): k for t, k in described["model"]["vocab"].items() if t not in special}
+        self.a = Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        # Gives the same tokens, more slowly, but has no limit for runs of white space.
+        self.patient_a = Tokenizer.from_str(byte_level)
+        self.patient_a.encode_special_tokens = True  # their strings in a text are ordinary text
         self.b = SentencePieceProcessor(model_proto=pieces)
-        of = _byte_level_alphabet()
-        vocabulary = self.a.get_vocab()
-        self.bytes_a = [b""] * (max(vocabulary.values()) + 1)
-        for token, k in vocabulary.items():
-            self.bytes_a[k] = bytes(of[c] for c in token)
+        self.bytes_a = [b""] * (max(ranks.values()) + 1)
+        for token, k in ranks.items():
+            self.bytes_a[k] = token
         self.bytes_b = [
             bytes([int(self.b.id_to_piece(k)[3:5], 16)]) if self.b.is_byte(k) else self.b.id_to_piece(k).replace("▁", " ").encode()
             for k in range(self.b.get_piece_size())
@@ -64,13 +74,15 @@ class Vocabularies:
         self.length_a, self.length_b = (np.array([len(t) for t in v], dtype=np.int64) for v in (self.bytes_a, self.bytes_b))
         self.spaced_a = np.array([t.startswith(b" ") for t in self.bytes_a])
 
-    def encode(self, texts: list[str]) -> Iterator[tuple[list[int], list[int]]]:
-        """The token ids of a space and each text; none if the tokens of A or B don't spell exactly that."""
-        found_a = self.a.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)
-        for text, a, b in zip(texts, found_a, self.b.encode(texts, num_threads=1), strict=True):
-            a, whole = a.ids, b" " + text.encode()
-            same = text and b"".join(map(self.bytes_a.__getitem__, a)) == whole == b"".join(map(self.bytes_b.__getitem__, b))
-            yield (a, b) if same else ([], [])
+    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """The token ids of a space and the text; none if the tokens of A or B don't spell exactly that."""
+        if text:
+            spaced = " " + text
+            a = self.patient_a.encode(spaced, add_special_tokens=False).ids if _LONG_GAP.search(spaced) else self.a.encode_ordinary(spaced)
+            b, whole = self.b.encode(text, num_threads=1), spaced.encode()
+            if b"".join(map(self.bytes_a.__getitem__, a)) == whole == b"".join(map(self.bytes_b.__getitem__, b)):
+                return np.array(a, dtype=np.int32), np.array(b, dtype=np.int32)
+        return np.empty(0, np.int32), np.empty(0, np.int32)
 
 
 class Aligner:
@@ -78,7 +90,7 @@ class Aligner:
 
     def __init__(self, vocabularies: Vocabularies):
         self.known = vocabularies
-        self.lengths = vocabularies.length_a.tolist(), vocabularies.length_b.tolist()
+        self.names = [str(k) + mark for k in range(max(len(vocabularies.bytes_a), len(vocabularies.bytes_b))) for mark in ",|;"]
         self.forget()
 
     def forget(self) -> None:
@@ -87,60 +99,47 @@ class Aligner:
         self.pairs = array("q")
         self.starts = array("q", [0])
 
-    def windows(self, encoded: list[tuple[list[int], list[int]]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def windows(self, encoded: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The number of each window of several texts in order, then how many windows and groups each text has."""
-        a, b = (np.fromiter(chain.from_iterable(e[k] for e in encoded), dtype=np.int32) for k in (0, 1))
+        a, b = (np.concatenate([e[k] for e in encoded]) for k in (0, 1))
         if not len(a):
             return np.empty(0, np.int32), *np.zeros((2, len(encoded)), np.int64)
-        # The tokens of A and B in order of their ends. In all texts both spell the same bytes.
+        # In all texts, A and B spell the same bytes. `over_a` is the token of B over the last byte of each of A.
         ends_a, ends_b = np.cumsum(self.known.length_a[a]), np.cumsum(self.known.length_b[b])
-        before = np.searchsorted(ends_b, ends_a)
-        place = np.arange(len(a)) + before
-        merged = np.empty(len(a) + len(b), dtype=np.int32)
-        is_b = np.ones(len(merged), dtype=bool)
-        is_b[place] = False
-        merged[place], merged[is_b] = a, b | _OF_B
-        shared = np.flatnonzero(ends_b[before] == ends_a)
-        anchors = shared[np.append(self.known.spaced_a[a[shared[:-1] + 1]], True)]
-        cuts, raw = 4 * (place[anchors] + 2), merged.tobytes()
-        keys = [raw[i:j] for i, j in zip([0, *cuts[:-1].tolist()], cuts.tolist(), strict=True)]
+        over_a, over_b = np.searchsorted(ends_b, ends_a), np.searchsorted(ends_a, ends_b)
+        last_a = np.flatnonzero(ends_b[over_a] == ends_a)  # of each group
+        last_b = over_a[last_a]
+
+        # All tokens group by group, those of A first.
+        place_a = np.arange(len(a)) + np.repeat(np.append(0, last_b[:-1] + 1), np.diff(last_a, prepend=-1))
+        place_b = np.arange(len(b)) + np.repeat(last_a + 1, np.diff(last_b, prepend=-1))
+        token, link, mark = np.empty(len(a) + len(b), np.int32), np.empty(len(a) + len(b), np.int64), np.zeros(len(a) + len(b), np.int32)
+        token[place_a], token[place_b] = a, b | _OF_B
+        mark[place_a[last_a]], mark[place_b[last_b]] = 1, 2
+        # Two tokens overlap where one of them ends within the other or with it.
+        link[place_a], link[place_b] = a.astype(np.int64) << 32 | b[over_a], a[over_b].astype(np.int64) << 32 | b
+        link = link[mark < 2]
+
+        ends_window = np.append(self.known.spaced_a[a[last_a[:-1] + 1]], True)
+        anchors = np.flatnonzero(ends_window)
+        cuts = place_b[last_b[anchors]] + 1
+        starts = [0, *cuts.tolist()]
+        raw = token.tobytes()
+        keys = [raw[4 * i : 4 * j] for i, j in zip(starts, starts[1:], strict=False)]
         found = list(map(self.number.get, keys))
-        for k, number in enumerate(found):
-            if number is None:
-                number = self.number.get(keys[k])  # a text before this one may have had it
-                found[k] = self._learn(keys[k]) if number is None else number
+        if None in found:
+            links, name = [0, *(cuts - anchors - 1).tolist()], 3 * (token & ~_OF_B) + mark
+            for k, number in enumerate(found):
+                if number is None and (number := self.number.get(keys[k])) is None:  # unless an earlier text has just had it
+                    number = self.number[keys[k]] = len(self.spelled)
+                    self.spelled.append("".join(map(self.names.__getitem__, name[starts[k] : starts[k + 1]].tolist()))[:-1])
+                    self.pairs.frombytes(link[links[k] : links[k + 1]].tobytes())
+                    self.starts.append(len(self.pairs))
+                found[k] = number
         last = np.cumsum([len(e[0]) for e in encoded]) - 1
-        sizes = (np.diff(np.searchsorted(v, last, side="right"), prepend=0) for v in (anchors, shared))
+        sizes = (np.diff(np.searchsorted(v, last, side="right"), prepend=0) for v in (last_a[anchors], last_a))
         return np.array(found, dtype=np.int32), *sizes
 
-    def _learn(self, key: bytes) -> int:
-        """Align the tokens of a new window: walk along both, always past the token that ends first."""
-        tokens = memoryview(key).cast("i").tolist()
-        a, b = [t for t in tokens if t < _OF_B], [t - _OF_B for t in tokens if t >= _OF_B]
-        length_a, length_b = self.lengths
-        groups, i, j, first_i, first_j = [], 0, 0, 0, 0
-        end_a, end_b = length_a[a[0]], length_b[b[0]]
-        while True:
-            self.pairs.append(a[i] << 32 | b[j])
-            difference = end_a - end_b
-            if difference <= 0:
-                i += 1
-            if difference >= 0:
-                j += 1
-            if difference == 0:
-                groups.append(",".join(map(str, a[first_i:i])) + "|" + ",".join(map(str, b[first_j:j])))
-                if i == len(a):
-                    break
-                first_i, first_j = i, j
-            if difference <= 0:
-                end_a += length_a[a[i]]
-            if difference >= 0:
-                end_b += length_b[b[j]]
-        number = self.number[key] = len(self.spelled)
-        self.spelled.append(";".join(groups))
-        self.starts.append(len(self.pairs))
-        return number
-
     def spell(self, windows: list[int]) -> str:
         return ";".join(map(self.spelled.__getitem__, windows))
 
@@ -177,7 +176,7 @@ def token_groups(
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(Vocabularies(*files))
         for ids, texts in blocks(batches):
-            windows, sizes, _ = aligner.windows(list(aligner.known.encode(texts)))
+            windows, sizes, _ = aligner.windows([aligner.known.encode(t) for t in texts])
             found = [aligner.spell(w.tolist()) for w in np.split(windows, np.cumsum(sizes)[:-1])]
             yield pa.RecordBatch.from_arrays([ids, pa.array(found, pa.string())], names=[id_col, "groups"])
             if len(aligner.number) > KNOWN_WINDOWS:
@@ -209,8 +208,9 @@ def _aligned_blocks(docs: DataFrame, files: tuple[str, bytes], id_col: str, text
         aligner = Aligner(Vocabularies(*files))
         block = TaskContext.get().partitionId() << 32
         for ids, texts in blocks(batches):
-            encoded = list(aligner.known.encode(texts))
-            used, n_windows, n_groups = aligner.windows(encoded)
+            encoded = [aligner.known.encode(t) for t in texts]
+            parts = [aligner.windows(encoded[k : k + TEXTS_AT_ONCE]) for k in range(0, len(encoded), TEXTS_AT_ONCE)]
+            used, n_windows, n_groups = map(np.concatenate, zip(*parts, strict=True))
             n_a, n_b = (np.array([len(e[k]) for e in encoded], dtype=np.int64) for k in (0, 1))
             digests = [
                 hashlib.sha256(aligner.spell(w.tolist()).encode()).hexdigest() if len(w) else "" for w in np.split(used, np.cumsum(n_windows)[:-1])
