@@ -16,7 +16,6 @@ import hashlib
 import json
 import os
 import re
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,12 +26,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardrisk.llm.common import stored
+from cardrisk.llm.lines import slices
 
 BYTE_LEVEL = "byte_bpe_50k.json"
 PIECES = "piece_bpe_32k.model"
-BLOCK_BYTES = 4 << 20  # text that is aligned and counted together
 TEXTS_AT_ONCE = 250
-KNOWN_WINDOWS = 200_000  # a task forgets its windows beyond so many, which costs time only
+KNOWN_WINDOWS = 300_000  # a task forgets its windows beyond so many, which costs time only
 _OF_B = 1 << 24  # added to the ids of B where both stand in one list
 
 
@@ -54,16 +53,13 @@ class Vocabularies:
     def __init__(self, byte_level: str, pieces: bytes):
         from sentencepiece import SentencePieceProcessor
         from tiktoken import Encoding
-        from tokenizers import Tokenizer
 
         described, of = json.loads(byte_level), _byte_level_alphabet()
         special = {t["content"] for t in described["added_tokens"]}
         ranks = {bytes(of[c] for c in t): k for t, k in described["model"]["vocab"].items() if t not in special}
         self.a = Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-        # Gives the same tokens, more slowly, but has no limit for runs of white space.
-        self.patient_a = Tokenizer.from_str(byte_level)
-        self.patient_a.encode_special_tokens = True  # their strings in a text are ordinary text
         self.b = SentencePieceProcessor(model_proto=pieces)
+        self.file_a = byte_level
         self.bytes_a = [b""] * (max(ranks.values()) + 1)
         for token, k in ranks.items():
             self.bytes_a[k] = token
@@ -74,14 +70,23 @@ class Vocabularies:
         self.length_a, self.length_b = (np.array([len(t) for t in v], dtype=np.int64) for v in (self.bytes_a, self.bytes_b))
         self.spaced_a = np.array([t.startswith(b" ") for t in self.bytes_a])
 
+    def _encode_with_gaps(self, text: str) -> np.ndarray:
+        """The same tokens of A, found more slowly but without a limit for runs of white space."""
+        from tokenizers import Tokenizer
+
+        patient = Tokenizer.from_str(self.file_a)
+        patient.encode_special_tokens = True  # their strings in a text are ordinary text
+        return np.array(patient.encode(text, add_special_tokens=False).ids)
+
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of a space and the text; none if the tokens of A or B don't spell exactly that."""
         if text:
             spaced = " " + text
-            a = self.patient_a.encode(spaced, add_special_tokens=False).ids if _LONG_GAP.search(spaced) else self.a.encode_ordinary(spaced)
+            a = self._encode_with_gaps(spaced) if _LONG_GAP.search(spaced) else self.a.encode_to_numpy(spaced, disallowed_special=())
             b, whole = self.b.encode(text, num_threads=1), spaced.encode()
-            if b"".join(map(self.bytes_a.__getitem__, a)) == whole == b"".join(map(self.bytes_b.__getitem__, b)):
-                return np.array(a, dtype=np.int32), np.array(b, dtype=np.int32)
+            # A merges the bytes of the text and can't change them, so their number tells enough.
+            if self.length_a[a].sum() == len(whole) and b"".join(map(self.bytes_b.__getitem__, b)) == whole:
+                return a.astype(np.int32), np.array(b, dtype=np.int32)
         return np.empty(0, np.int32), np.empty(0, np.int32)
 
 
@@ -90,20 +95,25 @@ class Aligner:
 
     def __init__(self, vocabularies: Vocabularies):
         self.known = vocabularies
+        # The id of each token, spelled out, before each of the three marks that can follow it.
         self.names = [str(k) + mark for k in range(max(len(vocabularies.bytes_a), len(vocabularies.bytes_b))) for mark in ",|;"]
+        self.name_length = np.array([len(n) for n in self.names])
         self.forget()
 
     def forget(self) -> None:
         self.number: dict[bytes, int] = {}
-        self.spelled: list[str] = []
-        self.pairs = array("q")
-        self.starts = array("q", [0])
+        self.pairs, self.starts = [np.empty(0, np.int64)], [np.zeros(1, np.int64)]
+
+    def alignments(self) -> tuple[np.ndarray, np.ndarray]:
+        """The id pairs of all known windows, and where those of each window start."""
+        self.pairs, self.starts = [np.concatenate(self.pairs)], [np.concatenate(self.starts)]
+        return self.pairs[0], self.starts[0]
 
-    def windows(self, encoded: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The number of each window of several texts in order, then how many windows and groups each text has."""
+    def windows(self, encoded: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The number of each window of several texts in order; then for each text its windows, its groups and the groups spelled out."""
         a, b = (np.concatenate([e[k] for e in encoded]) for k in (0, 1))
         if not len(a):
-            return np.empty(0, np.int32), *np.zeros((2, len(encoded)), np.int64)
+            return np.empty(0, np.int32), *np.zeros((2, len(encoded)), np.int64), np.full(len(encoded), "", object)
         # In all texts, A and B spell the same bytes. `over_a` is the token of B over the last byte of each of A.
         ends_a, ends_b = np.cumsum(self.known.length_a[a]), np.cumsum(self.known.length_b[b])
         over_a, over_b = np.searchsorted(ends_b, ends_a), np.searchsorted(ends_a, ends_b)
@@ -120,28 +130,31 @@ class Aligner:
         link[place_a], link[place_b] = a.astype(np.int64) << 32 | b[over_a], a[over_b].astype(np.int64) << 32 | b
         link = link[mark < 2]
 
-        ends_window = np.append(self.known.spaced_a[a[last_a[:-1] + 1]], True)
-        anchors = np.flatnonzero(ends_window)
-        cuts = place_b[last_b[anchors]] + 1
-        starts = [0, *cuts.tolist()]
-        raw = token.tobytes()
-        keys = [raw[4 * i : 4 * j] for i, j in zip(starts, starts[1:], strict=False)]
-        found = list(map(self.number.get, keys))
-        if None in found:
-            links, name = [0, *(cuts - anchors - 1).tolist()], 3 * (token & ~_OF_B) + mark
-            for k, number in enumerate(found):
-                if number is None and (number := self.number.get(keys[k])) is None:  # unless an earlier text has just had it
-                    number = self.number[keys[k]] = len(self.spelled)
-                    self.spelled.append("".join(map(self.names.__getitem__, name[starts[k] : starts[k + 1]].tolist()))[:-1])
-                    self.pairs.frombytes(link[links[k] : links[k + 1]].tobytes())
-                    self.starts.append(len(self.pairs))
-                found[k] = number
-        last = np.cumsum([len(e[0]) for e in encoded]) - 1
-        sizes = (np.diff(np.searchsorted(v, last, side="right"), prepend=0) for v in (last_a[anchors], last_a))
-        return np.array(found, dtype=np.int32), *sizes
+        anchors = np.flatnonzero(np.append(self.known.spaced_a[a[last_a[:-1] + 1]], True))
+        cuts = np.append(0, place_b[last_b[anchors]] + 1)
+        raw, at = token.tobytes(), (4 * cuts).tolist()
+        keys = [raw[i:j] for i, j in zip(at, at[1:], strict=False)]
+        found, new, number = list(map(self.number.get, keys)), [], self.number
+        for k, known in enumerate(found):
+            if known is None:
+                known = number.get(keys[k])  # an earlier text may just have had it
+                if known is None:
+                    known = number[keys[k]] = len(number)
+                    new.append(k)
+                found[k] = known
+        links, new = cuts - np.append(0, anchors + 1), np.array(new, dtype=np.int64)
+        sizes = links[new + 1] - links[new]
+        ends = np.cumsum(sizes)
+        self.pairs.append(link[np.arange(sizes.sum()) + np.repeat(links[new] - (ends - sizes), sizes)])
+        self.starts.append(self.starts[-1][-1] + ends if len(ends) else ends)
 
-    def spell(self, windows: list[int]) -> str:
-        return ";".join(map(self.spelled.__getitem__, windows))
+        last = np.cumsum([len(e[0]) for e in encoded]) - 1
+        n_windows, n_groups = (np.diff(np.searchsorted(v, last, side="right"), prepend=0) for v in (last_a[anchors], last_a))
+        name = 3 * (token & ~_OF_B) + mark
+        spelled = "".join(map(self.names.__getitem__, name.tolist()))
+        stops = np.append(0, np.cumsum(self.name_length[name]))[np.cumsum([0, *(len(x) + len(y) for x, y in encoded)])].tolist()
+        texts = np.array([spelled[i : max(i, j - 1)] for i, j in zip(stops, stops[1:], strict=False)], dtype=object)
+        return np.array(found, dtype=np.int32), n_windows, n_groups, texts
 
 
 def _files(folder: str | None, byte_level: str, pieces: str) -> tuple[str, bytes]:
@@ -151,18 +164,6 @@ def _files(folder: str | None, byte_level: str, pieces: str) -> tuple[str, bytes
         return a.read(), b.read()
 
 
-def blocks(batches: Iterator[pa.RecordBatch], size: int = BLOCK_BYTES) -> Iterator[tuple[pa.Array, list[str]]]:
-    """(ids, texts) of documents in a row with about `size` bytes of text; null texts are empty."""
-    for batch in batches:
-        texts = batch.column(1).to_pylist()
-        start = held = 0
-        for k, text in enumerate(texts):
-            held += len(text or "")
-            if held >= size or k == len(texts) - 1:
-                yield batch.column(0).slice(start, k + 1 - start), [t or "" for t in texts[start : k + 1]]
-                start, held = k + 1, 0
-
-
 def token_groups(
     docs: DataFrame, folder: str | None = None, id_col: str = "doc_id", text_col: str = "text", byte_level: str = BYTE_LEVEL, pieces: str = PIECES
 ) -> DataFrame:
@@ -175,10 +176,9 @@ def token_groups(
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(Vocabularies(*files))
-        for ids, texts in blocks(batches):
-            windows, sizes, _ = aligner.windows([aligner.known.encode(t) for t in texts])
-            found = [aligner.spell(w.tolist()) for w in np.split(windows, np.cumsum(sizes)[:-1])]
-            yield pa.RecordBatch.from_arrays([ids, pa.array(found, pa.string())], names=[id_col, "groups"])
+        for batch in slices(batches):
+            spelled = aligner.windows([aligner.known.encode(t.as_py()) for t in batch.column(1)])[3]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spelled, pa.string())], names=[id_col, "groups"])
             if len(aligner.number) > KNOWN_WINDOWS:
                 aligner.forget()
 
@@ -207,16 +207,20 @@ def _aligned_blocks(docs: DataFrame, files: tuple[str, bytes], id_col: str, text
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(Vocabularies(*files))
         block = TaskContext.get().partitionId() << 32
-        for ids, texts in blocks(batches):
-            encoded = [aligner.known.encode(t) for t in texts]
-            parts = [aligner.windows(encoded[k : k + TEXTS_AT_ONCE]) for k in range(0, len(encoded), TEXTS_AT_ONCE)]
-            used, n_windows, n_groups = map(np.concatenate, zip(*parts, strict=True))
-            n_a, n_b = (np.array([len(e[k]) for e in encoded], dtype=np.int64) for k in (0, 1))
-            digests = [
-                hashlib.sha256(aligner.spell(w.tolist()).encode()).hexdigest() if len(w) else "" for w in np.split(used, np.cumsum(n_windows)[:-1])
-            ]
+        for batch in slices(batches):
+            ids, sizes_a, sizes_b, parts = batch.column(0), [], [], []
+            for k in range(0, len(ids), TEXTS_AT_ONCE):
+                encoded = [aligner.known.encode(t.as_py()) for t in batch.column(1).slice(k, TEXTS_AT_ONCE)]
+                sizes_a += [len(a) for a, _ in encoded]
+                sizes_b += [len(b) for _, b in encoded]
+                *numbers, spelled = aligner.windows(encoded)
+                parts.append((*numbers, [hashlib.sha256(t.encode()).hexdigest() if t else "" for t in spelled]))
+            if not parts:
+                continue
+            used, n_windows, n_groups, digests = map(np.concatenate, zip(*parts, strict=True))
+            n_a, n_b = np.array(sizes_a), np.array(sizes_b)
             distinct, windows, times = np.unique(used, return_inverse=True, return_counts=True)
-            first, pairs = np.array(aligner.starts, dtype=np.int64), np.array(aligner.pairs, dtype=np.int64)
+            pairs, first = aligner.alignments()
             sizes = first[distinct + 1] - first[distinct]
             starts = np.cumsum(sizes) - sizes
             chosen = np.arange(sizes.sum()) + np.repeat(first[distinct] - starts, sizes)
