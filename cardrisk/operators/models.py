@@ -47,8 +47,8 @@ def tree_vector() -> Column:
     return array_to_vector(F.transform("features", lambda x: F.when(x.isNull() | F.isnan(x), MISSING_INPUT).otherwise(x)))
 
 
-def design_matrix(clean: DataFrame) -> DataFrame:
-    """id, target and the 22 features as array<double>; NULL avg_pay_ratio becomes 0."""
+def feature_array() -> Column:
+    """The 22 features of a clean account as array<double>; NULL avg_pay_ratio becomes 0."""
     values = []
     for name in NUMERIC_FEATURES:
         c = F.col(name).cast("double")
@@ -57,7 +57,12 @@ def design_matrix(clean: DataFrame) -> DataFrame:
         values.append(c)
     for col, level in INDICATORS:
         values.append(F.when(F.col(col) == F.lit(level), F.lit(1.0)).otherwise(F.lit(0.0)))
-    return clean.select(F.col("id").cast("long"), F.col(TARGET).cast("int"), F.array(*values).alias("features"))
+    return F.array(*values)
+
+
+def design_matrix(clean: DataFrame) -> DataFrame:
+    """id, target and the features (see ``feature_array``)."""
+    return clean.select(F.col("id").cast("long"), F.col(TARGET).cast("int"), feature_array().alias("features"))
 
 
 def class_weights(rows: DataFrame, target: str = TARGET) -> DataFrame:
@@ -204,3 +209,22 @@ def logistic_column(coefficients: list[float], intercept: float) -> Column:
     for i, c in enumerate(coefficients):
         z = z + F.lit(float(c)) * F.coalesce(F.col("features")[i], F.lit(0.0))
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
+
+
+def reason_codes(scaled: DataFrame, coefficients: list[float], names: list[str] = FEATURE_NAMES, top: int = 3) -> DataFrame:
+    """The ``top`` features that move each row's log-odds most, with their sign, as ranks from 1.
+
+    A contribution is the coefficient times the standardised value, 0 where that is
+    missing. Ties go to the feature name that sorts first. Everything is decided inside
+    the row, so nothing is shuffled and repeated rows each get their own codes.
+    """
+    parts = []
+    for i, (name, c) in enumerate(zip(names, coefficients)):
+        value = F.coalesce(F.lit(float(c)) * F.nanvl(F.col("features")[i], F.lit(0.0)), F.lit(0.0))
+        parts.append(F.struct((F.lit(0.0) - F.abs(value)).alias("order"), F.lit(name).alias("feature"), value.alias("contribution")))
+    strongest = F.slice(F.array_sort(F.array(*parts)), 1, top)
+    ranked = scaled.select(F.col("id").cast("long").alias("id"), F.posexplode(strongest).alias("pos", "code"))
+    return ranked.select(
+        "id", (F.col("pos") + 1).cast("int").alias("rank"), "code.feature", "code.contribution",
+        (F.col("code.contribution") > 0).alias("raises_risk"),
+    )

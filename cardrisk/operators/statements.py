@@ -32,6 +32,17 @@ RESOLVED_COLUMNS = [
 SNAPSHOT_CYCLE = dt.date(2025, 9, 1)
 
 
+def current_statuses(statements: DataFrame) -> DataFrame:
+    """(account_id, cycle_month, status) of the current record per (account, month); reads no other fields.
+
+    The record is that of ``resolve_statements``.
+    """
+    latest = F.max(F.struct("posted_at", "statement_id", "status")).alias("_rec")
+    return statements.groupBy(F.col("account_id").cast("long").alias("account_id"), "cycle_month").agg(latest).select(
+        "account_id", "cycle_month", F.col("_rec.status").cast("int").alias("status")
+    )
+
+
 def resolve_statements(statements: DataFrame, known_at: dt.datetime | str | None = None) -> DataFrame:
     """One current record per (account, month); optionally as known at ``known_at``.
 

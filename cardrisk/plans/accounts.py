@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardrisk.operators import approx, cohorts, distributions, evaluation, experiments, ledger, quality, sampling
+from cardrisk.operators import actions, approx, cohorts, distributions, evaluation, experiments, fairness, ledger, quality, sampling
 from cardrisk.operators.prepare import clean_accounts
 from cardrisk.sources import sinks
 from cardrisk.sources.tables import card_accounts
@@ -170,3 +170,15 @@ def outreach_experiment_readout(spark: SparkSession, tables_dir: str, seed: int
     """Cure rates of contacted versus control accounts in the High and Medium risk tiers."""
     population = experiments.experiment_population(load_clean(spark, tables_dir), seed=seed, contact_share=contact_share)
     return experiments.outreach_readout(population)
+
+
+def fair_lending_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fairness.fair_lending_review(load_clean(spark, tables_dir))
+
+
+def weekly_risk_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The weekly action list, stored as a table and as delimited files for the outreach team."""
+    found = actions.weekly_risk_actions(load_clean(spark, tables_dir), model_dir=work_path(spark, "models"))
+    stored = sinks.write_parquet(found, work_path(spark, "weekly_risk_actions"))
+    sinks.write_csv(stored.where("freeze_limit OR watchlist OR offer_plan"), work_path(spark, "bi", "weekly_risk_actions"), single_file=False)
+    return stored

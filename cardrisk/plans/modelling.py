@@ -21,6 +21,7 @@ from cardrisk.operators import statements as st
 from cardrisk.operators.cohorts import TARGET, with_risk
 from cardrisk.operators.ranking import global_position
 from cardrisk.plans.accounts import load_clean
+from cardrisk.plans.exports import exported_accounts
 from cardrisk.session import work_path
 from cardrisk.sources import sinks
 from cardrisk.sources.tables import card_accounts, statements
@@ -126,6 +127,12 @@ def logistic_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.coefficient_table(spark, list(model.coefficients))
 
 
+def account_reason_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three inputs that move each account's default score most, by the logistic model of all accounts."""
+    scaled = standardize_features(spark, tables_dir)
+    return models.reason_codes(scaled, list(models.fit_logistic(scaled).coefficients))
+
+
 def boosted_tree_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return account_run(spark, tables_dir).boosted_scores()
 
@@ -196,6 +203,33 @@ def train_and_evaluate_models(spark: SparkSession, tables_dir: str, sample_size:
     return spark.read.json(f"{out}/model_metrics", schema=record.schema)
 
 
+def population_figures(scores: DataFrame, population: str) -> DataFrame:
+    """One row for each model: accounts, default rate, AUC and top decile; null where there is no figure."""
+    out = None
+    for model in ("logistic", "boosted"):
+        p = f"p_{model}"
+        row = scores.agg(F.count(F.lit(1)).alias("accounts"), (F.avg(TARGET) * 100.0).alias("base_default_rate_pct"))
+        top = evaluation.lift_table(scores, p).where("decile = 1").select(
+            F.col("pct_of_all_defaults").alias("top_decile_capture_pct"), F.col("lift_vs_random").alias("top_decile_lift")
+        )
+        # Each part is one row at most.
+        row = row.join(evaluation.roc_auc(scores, p).select("auc"), F.lit(True), "left").join(top, F.lit(True), "left")
+        row = row.select(F.lit(population).alias("population"), F.lit(model).alias("model"), "*")
+        out = row if out is None else out.unionByName(row)
+    return out
+
+
+def revalidate_models_on_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both default models on held-out accounts and on newly exported ones that they never saw.
+
+    Models, scaling and the values for missing inputs come from the training rows alone.
+    """
+    run = account_run(spark, tables_dir)
+    exported = models.design_matrix(exported_accounts(spark, tables_dir).where(F.col(TARGET).isNotNull()))
+    held_out = population_figures(run.both_scores().checkpoint(eager=True), "held_out")
+    return held_out.unionByName(population_figures(run.both_scores(exported).checkpoint(eager=True), "exported"))
+
+
 # --- models on features rebuilt from the statement ledger -------------------------------
 
 LEDGER_FEATURES = (

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cardrisk.operators import cohorts, distributions, evaluation, ledger
-from cardrisk.plans.accounts import prepare_accounts
+from cardrisk.operators.publication import compare_published
+from cardrisk.plans.accounts import load_clean, prepare_accounts
 from cardrisk.session import work_path
 from cardrisk.sources import sinks
 
@@ -30,6 +34,8 @@ REPORT_KEYS = {
     "risk_score_auc": [],
 }
 
+SMALL_REPORT = 1_000_000  # rows up to which a report is one file
+
 _NUMERIC = ("int", "bigint", "double", "float", "smallint", "tinyint")
 
 
@@ -108,6 +114,48 @@ def evidence_table(clean: DataFrame) -> DataFrame:
 
 
 def evidence_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from cardrisk.plans.accounts import load_clean
-
     return evidence_table(load_clean(spark, tables_dir))
+
+
+def own_sql_reports() -> dict[str, str]:
+    """The SQL reports that come with the library, by name."""
+    return {f.stem: f.read_text(encoding="utf-8") for f in (Path(__file__).parent.parent / "sql").glob("*.sql")}
+
+
+def report_facts(report: DataFrame, name: str) -> DataFrame:
+    """One row per (report row, numeric column), without being told the keys: all other columns name the row."""
+    numbers = [f.name for f in report.schema.fields if isinstance(f.dataType, T.NumericType)]
+    texts = [F.coalesce(F.col(f"`{c}`").cast("string"), F.lit("NULL")) for c in report.columns if c not in numbers]
+    facts = F.array(*[F.struct(F.lit(c).alias("metric"), F.col(f"`{c}`").cast("double").alias("value")) for c in numbers])
+    if not numbers:
+        facts = facts.cast("array<struct<metric: string, value: double>>")
+    return report.select(F.lit(name).alias("report"), F.concat_ws(" | ", *texts).alias("row_key"), F.inline(facts))
+
+
+def publish_sql_reports(clean: DataFrame, sql_reports: dict[str, str], results_dir: str, bi_dir: str, view: str = "credit") -> DataFrame:
+    """Run SQL reports over the view ``view`` in name order, store each in both folders, and return all results as long facts.
+
+    Each result is frozen before it is written, so both copies and the facts come from the
+    same rows. A result of many rows is written by several tasks. Earlier outputs are replaced.
+    """
+    facts = clean.sparkSession.createDataFrame([], "report string, row_key string, metric string, value double")
+    for name in sorted(sql_reports):
+        report = query_view(clean, sql_reports[name], view).checkpoint(eager=True)
+        small = report.count() <= SMALL_REPORT
+        for folder in (results_dir, bi_dir):
+            sinks.write_csv(report, f"{folder}/{name}", single_file=small)
+        facts = facts.unionByName(report_facts(report, name))
+    return facts
+
+
+def run_sql_reports(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Run every SQL file of ``folder`` over the clean accounts; without a folder, those of the library."""
+    found = read_sql_reports(spark, folder) if folder else own_sql_reports()
+    return publish_sql_reports(load_clean(spark, tables_dir), found, work_path(spark, "results"), work_path(spark, "bi"))
+
+
+def verify_published_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the clean accounts as delimited files, read them back without a schema and compare."""
+    clean, path = load_clean(spark, tables_dir), work_path(spark, "published_accounts")
+    sinks.write_csv(clean, path, single_file=False)
+    return compare_published(clean, sinks.read_csv(spark, path))

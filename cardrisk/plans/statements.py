@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardrisk.operators import approx, cohorts, statements as st
+from cardrisk.operators import approx, cohorts, delinquency_paths, statements as st
 from cardrisk.plans.accounts import load_clean
 from cardrisk.session import work_path
 from cardrisk.sources import sinks
@@ -60,7 +60,17 @@ def monthly_portfolio_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def first_serious_delinquency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return st.first_serious_delinquency(resolved(spark, tables_dir))
+    return st.first_serious_delinquency(st.current_statuses(statements(spark, tables_dir)))
+
+
+def early_warning_lead_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far ahead of serious delinquency each account's repeated worsening was flagged."""
+    return delinquency_paths.early_warning_lead_times(st.current_statuses(statements(spark, tables_dir)))
+
+
+def vintage_delinquency_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each opening cohort that was ever late or seriously late, by month on book."""
+    return delinquency_paths.vintage_curves(st.current_statuses(statements(spark, tables_dir)))
 
 
 def reconcile_snapshot_with_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -63,6 +63,19 @@ def stream_account_changes_merge(spark: SparkSession, tables_dir: str) -> DataFr
     return jobs.stored_accounts(spark, base)
 
 
+def stream_account_change_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge both change feeds into one account table and return the changes that had to be set aside."""
+    base, _ = stream_paths(spark, "account_change_quarantine", tables_dir)
+    out = None
+    for feed in ("account_changes", "branch_changes"):
+        source = table_path(tables_dir, feed)
+        path, checkpoint = stream_paths(spark, f"{feed}_quarantine", source)
+        _drain(jobs.start_change_quarantine(card_accounts(spark, tables_dir), jobs.read_stream(spark, source), base, path, checkpoint))
+        found = jobs.stored_set_aside(spark, path, feed)
+        out = found if out is None else out.unionByName(found)
+    return out
+
+
 def stream_export_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     source = table_path(tables_dir, "export_lines")
     base, checkpoint = stream_paths(spark, "export_ingest", source)

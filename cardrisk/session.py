@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -58,11 +59,22 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
-    """A path under the shared work folder (sibling of the checkpoint files)."""
-    root = checkpoint_dir(spark).rstrip("/")
+    """A path under the shared work folder, beside the checkpoint files.
+
+    With ``spark.checkpoint.dir`` set, it is the same in every application, so stored
+    tables and the progress of streams outlive a restart. (Spark gives the checkpoint files
+    themselves a new subfolder each time.) Two applications that share the setting share
+    these tables.
+    """
+    root = (spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)).rstrip("/")
     return "/".join([root, "tables", *parts])
 
 
 def fresh_work_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the work folder for one run of a job."""
     return work_path(spark, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def source_tag(source: str) -> str:
+    """A short name for a source path, so that what is stored for one source is never taken for another's."""
+    return hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]

@@ -269,17 +269,19 @@ def account_folders(base: str) -> tuple[str, str, str, str]:
     return tuple(f"{base}/{p}" for p in ("accounts", "start", "log", "quarantine"))
 
 
-def merge_account_changes(batch: DataFrame, batch_id: int, base: str) -> None:
+def merge_account_changes(batch: DataFrame, batch_id: int, base: str, set_aside: bool = True) -> None:
     """Fold one micro-batch of changes into the stored account table under ``base``.
 
     Valid changes are added to the log (one row per change_id); every account
     the micro-batch touches is recomputed from its snapshot row and its whole
     logged history, so the result does not depend on arrival order and a
-    replayed micro-batch changes nothing.
+    replayed micro-batch changes nothing. Unless ``set_aside`` is off, changes with an
+    unknown op are stored per micro-batch.
     """
     spark = batch.sparkSession
     table, start_table, log, quarantine = account_folders(base)
-    ch.quarantined_changes(batch).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
+    if set_aside:
+        ch.quarantined_changes(batch).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
     incoming = ch.valid_changes(batch).withColumn("bucket", key_bucket(F.col("account_id"))).persist()
     buckets = touched_values(incoming, "bucket")
     if buckets:
@@ -320,6 +322,50 @@ def start_account_changes_merge(
     return _start(stream.writeStream.foreachBatch(merge), checkpoint, trigger)
 
 
+CHANGE_COLUMNS = ["change_id", "batch_id", "account_id", "op", "changed_at", "received_at", *ch.ATTRIBUTES, "note"]
+
+
+def set_aside_changes(batch: DataFrame, batch_id: int, path: str) -> None:
+    """Store the changes of a micro-batch whose op is unknown, unless an earlier one brought them.
+
+    The table is partitioned by ``batch_id``. A replayed micro-batch looks only at the
+    partitions before its own and replaces that one, so it stores the same rows again.
+    """
+    found = ch.quarantined_changes(batch).drop("reason").dropDuplicates(["change_id"])
+    stored = read_stored(batch.sparkSession, path)
+    if stored is not None:
+        found = found.join(stored.where(F.col("batch_id") < batch_id).select("change_id"), "change_id", "left_anti")
+    overwrite_partitions(found.withColumn("batch_id", F.lit(batch_id).cast("long")), path, ["batch_id"])
+
+
+def start_change_quarantine(
+    accounts: DataFrame, stream: DataFrame, base: str, path: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Merge a change feed into the account table under ``base``, and keep what can't be merged at ``path``.
+
+    Several feeds may share ``base`` if one runs after the other; each needs its own
+    ``path`` and ``checkpoint``.
+    """
+    table, start_table, _, _ = account_folders(base)
+    initialise_accounts(accounts, table, start_table)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        set_aside_changes(batch, batch_id, path)
+        merge_account_changes(batch, batch_id, base, set_aside=False)
+
+    return _start(stream.writeStream.foreachBatch(merge), checkpoint, trigger)
+
+
+def stored_set_aside(spark: SparkSession, path: str, feed: str) -> DataFrame:
+    """The changes of one feed that were set aside, as they came."""
+    stored = read_stored(spark, path)
+    if stored is None:
+        types = {"change_id": "bigint", "batch_id": "bigint", "account_id": "bigint", "op": "string", "note": "string"}
+        types |= {"changed_at": "timestamp_ntz", "received_at": "timestamp_ntz"} | ch.ATTRIBUTE_TYPES
+        stored = spark.createDataFrame([], ", ".join(f"{c} {types[c]}" for c in CHANGE_COLUMNS))
+    return stored.select(F.lit(feed).alias("feed"), *[F.col(c).cast("long") if c == "batch_id" else F.col(c) for c in CHANGE_COLUMNS])
+
+
 def stored_accounts(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{base}/accounts").where("id is not null").select(*ACCOUNT_COLUMNS)
 

@@ -12,13 +12,11 @@ gives the same table as one that ran once.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardrisk.session import checkpoint_dir, work_path
+from cardrisk.session import checkpoint_dir, source_tag, work_path
 
 # Key buckets of a stored table: enough that one bucket stays a modest rewrite.
 KEY_BUCKETS = 64
@@ -78,7 +76,6 @@ def stream_paths(spark: SparkSession, job: str, source: str) -> tuple[str, str]:
     The folders are keyed by the source path, so the same job over another set
     of tables never resumes from this one's progress.
     """
-    tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
     checkpoint_dir(spark)
-    base = work_path(spark, "streams", f"{job}-{tag}")
+    base = work_path(spark, "streams", f"{job}-{source_tag(source)}")
     return f"{base}/table", f"{base}/checkpoint"

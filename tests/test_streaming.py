@@ -253,3 +253,30 @@ def test_delete_of_the_last_account_of_a_bucket(spark, tmp_path):
     for _ in range(2):
         jobs.merge_account_changes(delete, 0, base)
         assert sorted(r.id for r in jobs.stored_accounts(spark, base).collect()) == [1, 3]
+
+
+def test_unknown_changes_are_set_aside_once_however_the_feed_is_split(spark, tmp_path):
+    schema = "change_id long, account_id long, op string, changed_at timestamp_ntz, received_at timestamp_ntz, limit_bal double, education int, marriage int, age int, note string"
+
+    def change(change_id, account_id, op, limit=None):
+        return (change_id, account_id, op, ts(1), ts(2), limit, None, None, None, None)
+
+    # Made-up changes: 2 is re-sent in a later file, 4 names no known account, and 1 and 6 are valid.
+    chunks = [[change(1, 1, " u", 20.0), change(2, 1, "UPD"), change(2, 1, "UPD")], [change(2, 1, "UPD"), change(3, 2, "")], [change(4, 9, "?", 5.0), change(6, 2, "D")]]
+    accounts = spark.createDataFrame([(1, 10.0, 1, 1, 30), (2, 10.0, 1, 1, 30)], "id long, limit_bal double, education int, marriage int, age int")
+    seen = []
+    for name, files in (("split", chunks), ("whole", [sum(chunks, [])])):
+        base, source = str(tmp_path / name), str(tmp_path / f"{name}-feed")
+        for part in (files[:1], files[1:]):  # the second part arrives after a stop
+            if part:
+                stage_chunks(spark, source, part, schema)
+            run(jobs.start_change_quarantine(accounts, stream_of(spark, source), base, f"{base}-aside", f"{base}-progress"))
+        found = {r.change_id: r for r in jobs.stored_set_aside(spark, f"{base}-aside", "changes").collect()}
+        assert {k: r.op for k, r in found.items()} == {2: "UPD", 3: "", 4: "?"}
+        assert found[2].batch_id <= found[3].batch_id <= found[4].batch_id
+        seen.append([tuple(r) for r in jobs.stored_accounts(spark, base).select("id", "limit_bal").collect()])
+    assert seen == [[(1, 20.0)]] * 2
+    # A replayed micro-batch stores the same rows again.
+    replayed = spark.createDataFrame(chunks[1], schema)
+    jobs.set_aside_changes(replayed, found[3].batch_id + 1, f"{base}-aside")
+    assert jobs.stored_set_aside(spark, f"{base}-aside", "changes").count() == 3
