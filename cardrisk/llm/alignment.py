@@ -30,7 +30,7 @@ from cardrisk.llm.lines import slices
 
 BYTE_LEVEL = "byte_bpe_50k.json"
 PIECES = "piece_bpe_32k.model"
-TEXTS_AT_ONCE = 250
+TEXTS_AT_ONCE = 120
 KNOWN_WINDOWS = 300_000  # a task forgets its windows beyond so many, which costs time only
 _OF_B = 1 << 24  # added to the ids of B where both stand in one list
 
@@ -44,7 +44,8 @@ def _byte_level_alphabet() -> dict[str, int]:
 
 # How the byte-level tokenizer splits a text before it merges bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_LONG_GAP = re.compile(r"\s{50000}")
+GAP = 50_000  # white space in a row that this pattern can't get through
+_LONG_GAP = re.compile(rf"\s{{{GAP}}}")
 
 
 class Vocabularies:
@@ -70,23 +71,24 @@ class Vocabularies:
         self.length_a, self.length_b = (np.array([len(t) for t in v], dtype=np.int64) for v in (self.bytes_a, self.bytes_b))
         self.spaced_a = np.array([t.startswith(b" ") for t in self.bytes_a])
 
-    def _encode_with_gaps(self, text: str) -> np.ndarray:
+    def _encode_with_gaps(self, text: str) -> list[int]:
         """The same tokens of A, found more slowly but without a limit for runs of white space."""
         from tokenizers import Tokenizer
 
         patient = Tokenizer.from_str(self.file_a)
         patient.encode_special_tokens = True  # their strings in a text are ordinary text
-        return np.array(patient.encode(text, add_special_tokens=False).ids)
+        return patient.encode(text, add_special_tokens=False).ids
 
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of a space and the text; none if the tokens of A or B don't spell exactly that."""
         if text:
             spaced = " " + text
-            a = self._encode_with_gaps(spaced) if _LONG_GAP.search(spaced) else self.a.encode_to_numpy(spaced, disallowed_special=())
+            gaps = len(spaced) > GAP and _LONG_GAP.search(spaced)
+            a = np.array(self._encode_with_gaps(spaced) if gaps else self.a.encode_ordinary(spaced), dtype=np.int32)
             b, whole = self.b.encode(text, num_threads=1), spaced.encode()
             # A merges the bytes of the text and can't change them, so their number tells enough.
             if self.length_a[a].sum() == len(whole) and b"".join(map(self.bytes_b.__getitem__, b)) == whole:
-                return a.astype(np.int32), np.array(b, dtype=np.int32)
+                return a, np.array(b, dtype=np.int32)
         return np.empty(0, np.int32), np.empty(0, np.int32)
 
 
@@ -102,6 +104,7 @@ class Aligner:
 
     def forget(self) -> None:
         self.number: dict[bytes, int] = {}
+        self.spelled: list[str] = []
         self.pairs, self.starts = [np.empty(0, np.int64)], [np.zeros(1, np.int64)]
 
     def alignments(self) -> tuple[np.ndarray, np.ndarray]:
@@ -142,19 +145,27 @@ class Aligner:
                     known = number[keys[k]] = len(number)
                     new.append(k)
                 found[k] = known
-        links, new = cuts - np.append(0, anchors + 1), np.array(new, dtype=np.int64)
-        sizes = links[new + 1] - links[new]
-        ends = np.cumsum(sizes)
-        self.pairs.append(link[np.arange(sizes.sum()) + np.repeat(links[new] - (ends - sizes), sizes)])
+        new = np.array(new, dtype=np.int64)
+        chosen, ends = _ranges(cuts - np.append(0, anchors + 1), new)
+        self.pairs.append(link[chosen])
         self.starts.append(self.starts[-1][-1] + ends if len(ends) else ends)
+        chosen, ends = _ranges(cuts, new)
+        name = 3 * (token[chosen] & ~_OF_B) + mark[chosen]
+        spelled, stops = "".join(map(self.names.__getitem__, name.tolist())), np.append(0, np.cumsum(self.name_length[name]))[np.append(0, ends)].tolist()
+        self.spelled.extend(spelled[i : j - 1] for i, j in zip(stops, stops[1:], strict=False))
 
         last = np.cumsum([len(e[0]) for e in encoded]) - 1
         n_windows, n_groups = (np.diff(np.searchsorted(v, last, side="right"), prepend=0) for v in (last_a[anchors], last_a))
-        name = 3 * (token & ~_OF_B) + mark
-        spelled = "".join(map(self.names.__getitem__, name.tolist()))
-        stops = np.append(0, np.cumsum(self.name_length[name]))[np.cumsum([0, *(len(x) + len(y) for x, y in encoded)])].tolist()
-        texts = np.array([spelled[i : max(i, j - 1)] for i, j in zip(stops, stops[1:], strict=False)], dtype=object)
-        return np.array(found, dtype=np.int32), n_windows, n_groups, texts
+        stops = np.append(0, np.cumsum(n_windows)).tolist()
+        texts = [";".join(map(self.spelled.__getitem__, found[i:j])) for i, j in zip(stops, stops[1:], strict=False)]
+        return np.array(found, dtype=np.int32), n_windows, n_groups, np.array(texts, dtype=object)
+
+
+def _ranges(stops: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places from stops[k] to stops[k + 1] for each chosen k, one after the other, and where each run of them ends."""
+    sizes = stops[chosen + 1] - stops[chosen]
+    ends = np.cumsum(sizes)
+    return np.arange(sizes.sum()) + np.repeat(stops[chosen] - (ends - sizes), sizes), ends
 
 
 def _files(folder: str | None, byte_level: str, pieces: str) -> tuple[str, bytes]:
