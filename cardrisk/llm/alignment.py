@@ -69,6 +69,7 @@ class Vocabularies:
             for k in range(self.b.get_piece_size())
         ]
         self.length_a, self.length_b = (np.array([len(t) for t in v], dtype=np.int64) for v in (self.bytes_a, self.bytes_b))
+        self.all_bytes_b, self.starts_b = np.frombuffer(b"".join(self.bytes_b), dtype=np.uint8), np.append(0, np.cumsum(self.length_b))
         self.spaced_a = np.array([t.startswith(b" ") for t in self.bytes_a])
 
     def _encode_with_gaps(self, text: str) -> list[int]:
@@ -79,16 +80,19 @@ class Vocabularies:
         patient.encode_special_tokens = True  # their strings in a text are ordinary text
         return patient.encode(text, add_special_tokens=False).ids
 
+    def _spelled_by_b(self, tokens: np.ndarray) -> bytes:
+        return self.all_bytes_b[_ranges(self.starts_b, tokens)[0]].tobytes()
+
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of a space and the text; none if the tokens of A or B don't spell exactly that."""
         if text:
             spaced = " " + text
             gaps = len(spaced) > GAP and _LONG_GAP.search(spaced)
-            a = np.array(self._encode_with_gaps(spaced) if gaps else self.a.encode_ordinary(spaced), dtype=np.int32)
-            b, whole = self.b.encode(text, num_threads=1), spaced.encode()
+            found = self._encode_with_gaps(spaced) if gaps else self.a.encode_ordinary(spaced), self.b.encode(text, num_threads=1)
+            (a, b), whole = (np.fromiter(f, dtype=np.int32, count=len(f)) for f in found), spaced.encode()
             # A merges the bytes of the text and can't change them, so their number tells enough.
-            if self.length_a[a].sum() == len(whole) and b"".join(map(self.bytes_b.__getitem__, b)) == whole:
-                return a, np.array(b, dtype=np.int32)
+            if self.length_a[a].sum() == len(whole) and self._spelled_by_b(b) == whole:
+                return a, b
         return np.empty(0, np.int32), np.empty(0, np.int32)
 
 

@@ -93,6 +93,9 @@ def domain_posteriors(
     return F.arrow_udf(apply, "tokens bigint, p array<double>").asNondeterministic()(F.col(text_col).cast("string"))
 
 
+RESULTS = ("mix_tokens", "mix_posterior", "mix_rate", "mix_copies", "mix_shares")
+
+
 def rates(p: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """How often to use each document, by its probabilities and the weight of each domain."""
     return np.maximum(0, 1 + p @ weights)
@@ -162,13 +165,15 @@ def mix(
     `docs`. `mix_rate` says how often to use a document on average and `mix_copies`
     rounds it up or down by a hash of the id, so that totals stay right. `mix_shares`,
     the same in every row, holds the share of `mix_tokens` that each domain reaches by
-    the rates; a target that the texts can't fill shows there. No row is dropped; a null or empty text has no tokens and the rate of its posterior.
+    the rates; a target that the texts can't fill shows there. Input columns with one of these five names are
+    replaced; all others stay. No row is dropped; a null or empty text has no tokens and
+    the rate of its posterior.
     """
     total = sum(targets.values())
     wanted = np.array([w / total for w in targets.values()])
     name = unused_name(docs, "_mix")
     found = domain_posteriors(docs, labels, domain, list(targets), id_col, text_col)
-    kept = [c for c in docs.columns if not c.lower().startswith("mix_")]
+    kept = [c for c in docs.columns if c.lower() not in RESULTS]
     scored = stored(docs.select(*[F.col(f"`{c}`") for c in kept], found.alias(name)), "mixed-documents")
     weights, shares = fit_rates(scored.select(f"{name}.tokens", f"{name}.p"), wanted)
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import pyarrow as pa
 import xxhash
@@ -32,9 +31,16 @@ _BOUNDARY = re.compile(r"(?<=[.!?,;:])\s+|\s*\n\s*|(?<=[a-zß-ÿ])\s+(?=[A-ZÀ-
 _WORD = re.compile(r"\S+")
 
 
-@lru_cache(maxsize=100_000)
+_known: dict[str, int] = {}
+
+
 def _order(word: str) -> int:
-    return xxhash.xxh3_64_intdigest(word.lower())
+    order = _known.get(word)
+    if order is None:
+        if len(_known) >= 100_000:
+            _known.clear()
+        order = _known[word] = xxhash.xxh3_64_intdigest(word.lower())
+    return order
 
 
 def _pieces(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
@@ -124,13 +130,13 @@ def remove_repeated_passages(
     or text unchanged; rows that share an id are treated alike. Equal texts under
     different ids keep their sentences once.
     """
-    key = unused_name(docs, "_span_id")
+    key, runs, first = (unused_name(docs, n) for n in ("_span_id", "_covered", "_first_id"))
     found = repeated_spans(docs, id_col, text_col, min_sentences, min_words)
     per_doc = (
         found.groupBy("id", "start", "length")
         .agg(F.min("first_id").alias("first_id"))
         .groupBy("id")
-        .agg(F.collect_list(F.struct("start", "length")).alias("_covered"), F.min("first_id").alias("first_doc_id"))
+        .agg(F.collect_list(F.struct("start", "length")).alias(runs), F.min("first_id").alias(first))
         .withColumnRenamed("id", key)
     )
 
@@ -145,9 +151,9 @@ def remove_repeated_passages(
     left = F.arrow_udf(cut, "text string, n_removed bigint").asNondeterministic()
     joined = docs.drop("n_removed", "n_repeated", "first_doc_id").join(per_doc, F.col(id_col) == F.col(key), "left")
     columns = [c for c in docs.columns if c.lower() not in ("n_removed", "n_repeated", "first_doc_id")]
-    return joined.withColumn(key, left(F.col(text_col).cast("string"), F.col("_covered"))).select(
+    return joined.withColumn(key, left(F.col(text_col).cast("string"), F.col(runs))).select(
         *[F.col(key)["text"].alias(c) if c == text_col else F.col(f"`{c}`") for c in columns],
         F.col(key)["n_removed"].alias("n_removed"),
-        F.coalesce(F.size("_covered"), F.lit(0)).cast("long").alias("n_repeated"),
-        "first_doc_id",
+        F.coalesce(F.size(runs), F.lit(0)).cast("long").alias("n_repeated"),
+        F.col(first).alias("first_doc_id"),
     )

@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import re
 import unicodedata
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -38,15 +39,35 @@ def _is_card(match: str) -> bool:
     return 13 <= len(digits) <= 19 and passes_luhn(digits)
 
 
+_NAME_CHARACTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
+_HOST = re.compile(r"@[A-Za-z0-9-]++(\.[A-Za-z0-9-]++)+")
+
+
+def _emails(text: str) -> Iterator[tuple[int, int]]:
+    """Matches of [A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\\.[A-Za-z0-9-]+)+, found outwards from each @.
+
+    Searching from the left would go through a long run of letters once for each letter.
+    """
+    free, at = 0, text.find("@")
+    while at >= 0:
+        before = text[free:at]
+        start = free + len(before.rstrip(_NAME_CHARACTERS))
+        host = _HOST.match(text, at) if start < at else None
+        free = host.end() if host else at + 1
+        if host:
+            yield start, host.end()
+        at = text.find("@", free)
+
+
 # Kind: pattern, the character that any match holds ("" for a digit), and the check that a match must pass.
+# A number is only entered at its first digit and never given back, so long ones are read once.
 PATTERNS: dict[str, tuple[re.Pattern[str], str, Callable[[str], bool]]] = {
-    "email": (re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"), "@", lambda m: True),
     "ip": (
-        re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+        re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)"),
         "",
         lambda m: all(len(p.lstrip("0")) <= 3 and int(p.lstrip("0") or 0) <= 255 for p in m.split(".")),
     ),
-    "card": (re.compile(r"[0-9]([\x20-]?[0-9])+"), "", _is_card),
+    "card": (re.compile(r"[0-9](?:[\x20-]?[0-9])++"), "", _is_card),
     "phone": (re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"), "+", lambda m: 9 <= len(_digits(m)) <= 15),
 }
 _DIGIT = re.compile("[0-9]")
@@ -54,7 +75,7 @@ _DIGIT = re.compile("[0-9]")
 
 def identifiers(text: str) -> list[Span]:
     """(kind, start, end) of plain identifiers, by kind and then start; `end` is exclusive."""
-    found = []
+    found = [("email", *span) for span in _emails(text)]
     has_digit = _DIGIT.search(text) is not None
     for kind, (pattern, sign, valid) in PATTERNS.items():
         if sign in text and (sign or has_digit):
@@ -74,8 +95,9 @@ NUMERALS = {
 _NUMERAL = "|".join(NUMERALS)
 # Three or more spelled digits in a row; a single one is ordinary prose.
 _SPELLED = re.compile(rf"\b(?:{_NUMERAL})(?:[\x20-]+(?:{_NUMERAL})){{2,}}\b", re.IGNORECASE)
-_AT = r"\x20*[\[({<]\x20*(?:at|@)\x20*[\])}>]\x20*"
-_DOT = r"\x20*[\[({<]\x20*(?:dot|\.)\x20*[\])}>]\x20*"
+# Spaces before a bracket are entered at the first one only, so a long run is read once.
+_AT = r"(?<!\x20)\x20*+[\[({<]\x20*(?:at|@)\x20*[\])}>]\x20*"
+_DOT = r"(?<!\x20)\x20*+[\[({<]\x20*(?:dot|\.)\x20*[\])}>]\x20*"
 _BRACKETED_AT = re.compile(_AT, re.IGNORECASE)
 _BRACKETED_DOT = re.compile(_DOT, re.IGNORECASE)
 _ANY_DOT = rf"(?:\.|\x20+dot\x20+|{_DOT})"
@@ -177,7 +199,15 @@ def disguised(text: str) -> list[Span]:
 def all_spans(text: str | None) -> tuple[list[Span], list[Span]]:
     """The plain identifiers of a text, and those together with the disguised ones that none of their kind covers whole."""
     plain = identifiers(text or "")
-    more = [s for s in disguised(text or "") if not any(s[0] == k and a <= s[1] and s[2] <= b for k, a, b in plain)]
+    places = {kind: [s[1:] for s in plain if s[0] == kind] for kind in KINDS}
+
+    def covered(span: Span) -> bool:
+        """Plain spans of a kind don't overlap, so only the last one that starts before can cover another."""
+        kind, start, end = span
+        k = bisect_right(places[kind], start, key=lambda s: s[0])
+        return k > 0 and end <= places[kind][k - 1][1]
+
+    more = [s for s in disguised(text or "") if not covered(s)]
     return plain, sorted(plain + more, key=lambda s: (KINDS.index(s[0]), s[1], s[2]))
 
 

@@ -8,6 +8,8 @@ corpus by the hash of their value before they are judged.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,8 +35,44 @@ MIN_SHARED_REPOSITORIES = 10  # an owner may use a live value in a few repositor
 MIN_DISTINCT_CHARACTERS = 8
 
 
-def _total_length(parts: Column, count: Column) -> Column:
-    return F.aggregate(F.slice(parts, 1, count), F.lit(0), lambda total, part: total + F.length(part))
+_BLOCK = 256  # matches whose lengths are added up together
+
+
+def _named(column: Column, use: Callable[[Column], Column]) -> Column:
+    """`use` of a column that is worked out once. Inside a lambda, a plain column is worked out for each element."""
+    return F.element_at(F.transform(F.array(column), use), 1)
+
+
+def _sum(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0), lambda total, n: total + n)
+
+
+def _spans(s: Column, kind: str) -> Column:
+    """The spans of the matches in `s`, which holds `found`, `values` and the `gaps` before, between and after them.
+
+    A match starts after all earlier steps, a step being a gap and its match. Steps are
+    added up in blocks first, so that texts with very many matches take little longer.
+    """
+    steps = F.transform(s["found"], lambda match, i: F.length(F.get(s["gaps"], i)) + F.length(match))
+    blocks = F.sequence(F.lit(0), F.floor(F.size(s["found"]) / _BLOCK).cast("int"))
+
+    def located(steps: Column, offsets: Column) -> Column:
+        def span(match: Column, i: Column) -> Column:
+            block = F.floor(i / _BLOCK).cast("int")
+            start = F.get(offsets, block) + _sum(F.slice(steps, block * _BLOCK + 1, i % _BLOCK)) + F.length(F.get(s["gaps"], i))
+            return F.struct(
+                start.alias("start"), F.lit(list(PATTERNS).index(kind)).alias("rank"), (start + F.length(match)).alias("end"),
+                F.lit(kind).alias("kind"), F.get(s["values"], i).alias("value"),
+            )
+
+        return F.transform(s["found"], span)
+
+    def with_steps(steps: Column) -> Column:
+        sums = F.transform(blocks, lambda k: _sum(F.slice(steps, k * _BLOCK + 1, F.lit(_BLOCK))))
+        offsets = _named(sums, lambda sums: F.transform(blocks, lambda k: _sum(F.slice(sums, F.lit(1), k))))
+        return _named(offsets, lambda offsets: located(steps, offsets))
+
+    return _named(steps, with_steps)
 
 
 def spans_of(text: Column, kind: str) -> Column:
@@ -44,21 +82,12 @@ def spans_of(text: Column, kind: str) -> Column:
     all earlier matches and gaps.
     """
     pattern, group, least = PATTERNS[kind]
-    found, values, gaps = (
-        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
-        F.regexp_extract_all(text, F.lit(pattern), F.lit(group)),
-        F.split(text, pattern, -1),
-    )
-    start = F.transform(F.sequence(F.lit(1), F.size(found)), lambda i: _total_length(gaps, i) + _total_length(found, i - 1))
-    rank = F.lit(list(PATTERNS).index(kind))
-    spans = F.transform(
-        F.arrays_zip(start.alias("start"), found.alias("found"), values.alias("value")),
-        lambda s: F.struct(
-            s["start"].alias("start"), rank.alias("rank"), (s["start"] + F.length(s["found"])).alias("end"),
-            F.lit(kind).alias("kind"), s["value"].alias("value"),
-        ),
+    parts = F.struct(
+        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"),
+        F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("values"),
+        F.split(text, pattern, -1).alias("gaps"),
     )
-    long_enough = F.filter(spans, lambda s: F.length(s["value"]) >= least)
+    long_enough = F.filter(_named(parts, lambda s: _spans(s, kind)), lambda s: F.length(s["value"]) >= least)
     return F.when(text.rlike(pattern), long_enough).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 

@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from cardrisk.llm import decontaminate, lines, mixing, passages, personal_data, quotations, secrets, simhash, terms, toxicity
 
@@ -187,3 +188,29 @@ def test_empty_tables_give_empty_results(docs):
     none = docs.limit(0)
     assert simhash.near_duplicates(none).isEmpty() and lines.line_report(none).isEmpty()
     assert passages.remove_repeated_passages(none).isEmpty() and secrets.find_secrets(none).isEmpty()
+
+
+def test_very_long_texts_take_seconds(spark):
+    made = ["1" * 1_000_000, "a" * 1_000_000 + "@ x@y.org", "dot" + " " * 1_000_000 + "(at)", "0123456789abcdef " * 50_000]
+    table = spark.createDataFrame([(k, t, "s", None) for k, t in enumerate(made)], SCHEMA)
+    found = {r.doc_id: r for r in personal_data.find_personal_data(table).collect()}
+    assert [found[k].n_email for k in range(4)] == [0, 1, 0, 0]
+    hexes = {r.doc_id: r for r in secrets.find_secrets(table).collect()}[3]
+    assert hexes.n_hex == 50_000 and hexes.spans.endswith(f"hex:{17 * 49_999}:{17 * 49_999 + 16}")
+
+
+def test_addresses_match_the_plain_pattern():
+    pattern = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"
+    random.seed(8)
+    for _ in range(20_000):
+        text = "".join(random.choices("a.@-_ ", k=random.randint(1, 25)))
+        assert list(personal_data._emails(text)) == [m.span() for m in personal_data.re.finditer(pattern, text)]
+
+
+def test_columns_with_clashing_names_stay(spark, docs):
+    clashing = docs.withColumns({"_covered": F.lit(1), "_span_id": F.lit(2), "mix_note": F.lit("kept"), "mix_rate": F.lit(0)})
+    left = passages.remove_repeated_passages(clashing)
+    assert left.count() == docs.count() and {"_covered", "_span_id", "mix_note"} <= set(left.columns)
+    labels = spark.createDataFrame([(k, k % 2, 0) for k in range(30)], "doc_id long, quality int, toxic int")
+    mixed = mixing.mix(clashing, labels, mixing.label_quality(), {"high_quality": 0.5, "low_quality": 0.5})
+    assert mixed.count() == docs.count() and {r.mix_note for r in mixed.collect()} == {"kept"}
