@@ -30,8 +30,10 @@ from cardrisk.llm.lines import slices
 
 BYTE_LEVEL = "byte_bpe_50k.json"
 PIECES = "piece_bpe_32k.model"
+BLOCK_BYTES = 3 << 19  # text whose id pairs are counted together
 TEXTS_AT_ONCE = 120
-KNOWN_WINDOWS = 300_000  # a task forgets its windows beyond so many, which costs time only
+TEXTS_IN_ROW = 20
+KNOWN_WINDOWS = 250_000  # a task forgets its windows beyond so many, which costs time only
 _OF_B = 1 << 24  # added to the ids of B where both stand in one list
 
 
@@ -205,11 +207,12 @@ _COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 
 
 def _aligned_blocks(docs: DataFrame, files: tuple[str, bytes], id_col: str, text_col: str) -> DataFrame:
-    """A row for each block of documents.
+    """Several rows for each block of documents, small enough to be shuffled in little memory.
 
-    `docs` describes its documents, and `windows` the windows of all of them in order. The
-    pairs of window k are those of `pair` from `starts[k]` on, and `pair` points into
-    `codes`, the distinct id pairs of the block, which occur `n` times in it.
+    The first row of a block holds the distinct id pairs of the block, `codes`, which occur
+    `n` times in it. The pairs of window k are those of `pair` from `starts[k]` on, and
+    `pair` points into `codes`. In the other rows, `docs` describes some of the documents,
+    and `windows` the windows of all of them in order.
     """
     document = T.StructType([T.StructField("id", docs.schema[id_col].dataType)])
     for name in _COUNTS:
@@ -222,7 +225,7 @@ def _aligned_blocks(docs: DataFrame, files: tuple[str, bytes], id_col: str, text
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(Vocabularies(*files))
         block = TaskContext.get().partitionId() << 32
-        for batch in slices(batches):
+        for batch in slices(batches, BLOCK_BYTES):
             ids, sizes_a, sizes_b, parts = batch.column(0), [], [], []
             for k in range(0, len(ids), TEXTS_AT_ONCE):
                 encoded = [aligner.known.encode(t.as_py()) for t in batch.column(1).slice(k, TEXTS_AT_ONCE)]
@@ -244,9 +247,14 @@ def _aligned_blocks(docs: DataFrame, files: tuple[str, bytes], id_col: str, text
             # In a group, every token but the first adds one overlap.
             columns = [pa.array(c) for c in (n_a, n_b, n_groups, n_a + n_b - n_groups, digests, n_windows)]
             described = pa.StructArray.from_arrays([ids, *columns], names=["id", *_COUNTS, "groups_sha256", "n_windows"])
-            lists = [windows.astype(np.int32), starts.astype(np.int32), pair.astype(np.int32), codes, n]
-            arrays = [pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v if isinstance(v, pa.Array) else pa.array(v)) for v in (described, *lists)]
-            yield pa.RecordBatch.from_arrays([pa.array([block]), *arrays], names=schema.names)
+            stops = np.append(np.arange(0, len(ids), TEXTS_IN_ROW), len(ids))
+            offsets = {"docs": np.append(0, stops), "windows": np.append(0, np.append(0, np.cumsum(n_windows))[stops])}
+            values = {"docs": described, "windows": windows.astype(np.int32), "starts": starts.astype(np.int32), "pair": pair.astype(np.int32), "codes": codes, "n": n}
+            arrays = []
+            for name, value in values.items():
+                at = offsets.get(name, np.append(0, np.full(len(stops), len(value))))
+                arrays.append(pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), value if isinstance(value, pa.Array) else pa.array(value)))
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(stops), block)), *arrays], names=schema.names)
             block += 1
             if len(aligner.number) > KNOWN_WINDOWS:
                 aligner.forget()
