@@ -12,110 +12,148 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cardrisk.llm.common import stored, unused_name
+from cardrisk.llm.common import Scratch, shuffles_deleted, stored, unused_name
 
 MIN_SENTENCES = 3
 MIN_WORDS = 20
-CUT_WINDOW = 8  # of so many words in a row without a boundary, one starts a new piece
-# Text copied from the web often lost its full stops, so commas, line ends and a capital
-# after a small letter end a sentence too. A passage pasted into one is then still found.
-_BOUNDARY = re.compile(r"(?<=[.!?,;:])\s+|\s*\n\s*|(?<=[a-zß-ÿ])\s+(?=[A-ZÀ-ÖØ-Þ])")
+CUT_WINDOW = 8  # of so many words in a row without a boundary, one starts a new piece; a power of two
+SLICE_BYTES = 2 << 20
+_WORD = re.compile(r"[^\t-\r\x20]+")
+_BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 
 
-_WORD = re.compile(r"\S+")
+def _least(values: np.ndarray, window: int) -> np.ndarray:
+    """The position of the first smallest value of every `window` values in a row."""
+    at, width = np.arange(len(values)), 1
+    while width < window:
+        left, right = at[:-width], at[width:]
+        at = np.where(values[left] <= values[right], left, right)
+        width *= 2
+    return at
 
 
-_known: dict[str, int] = {}
+def _powers(base: int, count: int) -> np.ndarray:
+    """base**0, base**1, ... modulo 2**64."""
+    factors = np.full(count, base, dtype=np.uint64)
+    factors[0] = 1
+    return np.cumprod(factors, dtype=np.uint64)
 
 
-def _order(word: str) -> int:
-    order = _known.get(word)
-    if order is None:
-        if len(_known) >= 100_000:
-            _known.clear()
-        order = _known[word] = xxhash.xxh3_64_intdigest(word.lower())
-    return order
+class Sentences:
+    """The sentences of a batch of texts, and the pieces of long ones, as runs of words.
 
-
-def _pieces(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
-    """A sentence, cut before the word with the smallest hash of every `CUT_WINDOW` words in a row."""
-    words = [m.span() for m in _WORD.finditer(text, start, end)]
-    order = [_order(text[a:b]) for a, b in words]
-    last = 0
-    for k in range(len(words) - CUT_WINDOW + 1):
-        window = order[k : k + CUT_WINDOW]
-        if (cut := k + window.index(min(window))) > last:
-            yield words[last][0], words[cut - 1][1]
-            last = cut
-    yield words[last][0], end
-
-
-def sentences(text: str) -> list[tuple[int, int]]:
-    """(start, end) of each sentence or piece of a long one, in order, without the white space between them."""
-    cuts = [m.span() for m in _BOUNDARY.finditer(text)]
-    starts, ends = [0, *(b for _, b in cuts)], [*(a for a, _ in cuts), len(text)]
-    return [piece for a, b in zip(starts, ends, strict=True) if text[a:b].strip() for piece in _pieces(text, a, b)]
-
-
-def spans(text: str, min_sentences: int, min_words: int) -> Iterator[tuple[int, int, int]]:
-    """(hash, first sentence, number of sentences) of the span that starts at each sentence.
-
-    Case and white space don't matter. The last sentences, which have too little text
-    after them, start none.
+    Text copied from the web often lost its full stops, so commas, line ends and a capital
+    after a small letter end a sentence too. A passage pasted into one is then still found.
+    `first` holds the first word of each sentence and, at the end, the number of words;
+    those of text k are `first[bounds[k]:bounds[k + 1]]`.
     """
-    parts = [text[a:b].lower().split() for a, b in sentences(text)]
-    digests = [xxhash.xxh3_64_digest(" ".join(p)) for p in parts]
-    end = words = 0
-    for start, part in enumerate(parts):
-        while end < len(parts) and (end - start < min_sentences or words < min_words):
-            words += len(parts[end])
-            end += 1
-        if end - start < min_sentences or words < min_words:
-            return
-        yield xxhash.xxh3_64_intdigest(b"".join(digests[start:end])) - (1 << 63), start, end - start
-        words -= len(part)
+
+    def __init__(self, texts: pa.Array):
+        lines = pc.split_pattern(pc.fill_null(texts, ""), "\n")
+        row_of_line = pc.list_parent_indices(lines).to_numpy(zero_copy_only=False)
+        split = pc.ascii_split_whitespace(lines.flatten())
+        full = pc.greater(pc.binary_length(split.flatten()), 0)
+        words = split.flatten().filter(full).dictionary_encode()
+        line = pc.list_parent_indices(split).filter(full).to_numpy(zero_copy_only=False)
+        code, known = words.indices.to_numpy(zero_copy_only=False), words.dictionary
+        digest = xxhash.xxh3_64_intdigest
+        lower = pc.utf8_lower(known).to_numpy(zero_copy_only=False)
+        self.hashes = np.fromiter((digest(w) for w in lower), dtype=np.uint64, count=len(known))[code]
+
+        def words_like(pattern: str) -> np.ndarray:
+            return pc.match_substring_regex(known, pattern).to_numpy(zero_copy_only=False)[code]
+
+        starts = np.ones(len(code), dtype=bool)
+        lowered = words_like("[a-zß-ÿ]$")[:-1] & words_like("^[A-ZÀ-ÖØ-Þ]")[1:]
+        starts[1:] = (line[1:] != line[:-1]) | words_like("[.!?,;:]$")[:-1] | lowered
+        if len(code) >= CUT_WINDOW:
+            # A long sentence is cut before the word with the smallest hash of every window inside it.
+            sentence = np.cumsum(starts)
+            inside = sentence[: 1 - CUT_WINDOW] == sentence[CUT_WINDOW - 1 :]
+            starts[_least(self.hashes, CUT_WINDOW)[inside]] = True
+        begin = np.flatnonzero(starts)
+        self.first = np.append(begin, len(code))
+        self.row = row_of_line[line[begin]]
+        self.bounds = np.searchsorted(self.row, np.arange(len(texts) + 1))
+
+    def spans(self, min_sentences: int, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """(text, hash, first sentence, number of sentences) of the span that starts at each sentence.
+
+        Case and white space don't matter. The last sentences of a text, which have too
+        little text after them, start none.
+        """
+        begin = np.arange(len(self.row))
+        end = np.maximum(begin + min_sentences, np.searchsorted(self.first, self.first[:-1] + min_words))
+        fits = end <= self.bounds[self.row + 1]
+        begin, end, row = begin[fits], end[fits], self.row[fits]
+        # A polynomial of the word hashes. Differences of running sums give it for every run of words.
+        powers, inverses = (_powers(base, len(self.hashes) + 1) for base in (_BASE, pow(_BASE, -1, 1 << 64)))
+        sums = np.append(np.uint64(0), np.cumsum(self.hashes * powers[:-1], dtype=np.uint64))
+        a, b = self.first[begin], self.first[end]
+        digest = (sums[b] - sums[a]) * inverses[a]
+        digest ^= digest >> np.uint64(32)
+        return row, (digest * np.uint64(_BASE)).view(np.int64), begin - self.bounds[row], end - begin
 
 
 def repeated_spans(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_sentences: int = MIN_SENTENCES, min_words: int = MIN_WORDS
+    docs: DataFrame, scratch: Scratch, id_col: str = "doc_id", text_col: str = "text", min_sentences: int = MIN_SENTENCES, min_words: int = MIN_WORDS
 ) -> DataFrame:
     """(id, start, length, first_id) of every span that occurred earlier, in order of id and sentence."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for k in range(0, batch.num_rows, 1000):
-                part = batch.slice(k, 1000)
-                rows = [(i, *s) for i, t in enumerate(part.column(1)) for s in spans(t.as_py() or "", min_sentences, min_words)]
-                if rows:
-                    row, digest, start, length = zip(*rows, strict=True)
-                    columns = [part.column(0).take(pa.array(row)), pa.array(digest, pa.int64()), pa.array(start, pa.int32()), pa.array(length, pa.int32())]
-                    yield pa.RecordBatch.from_arrays(columns, names=["id", "hash", "start", "length"])
+            rows = max(1, int(batch.num_rows * SLICE_BYTES / max(batch.nbytes, 1)))
+            for k in range(0, batch.num_rows, rows):
+                part = batch.slice(k, rows)
+                row, digest, start, length = Sentences(part.column(1)).spans(min_sentences, min_words)
+                columns = [part.column(0).take(pa.array(row)), pa.array(digest), pa.array(start.astype(np.int32)), pa.array(length.astype(np.int32))]
+                yield pa.RecordBatch.from_arrays(columns, names=["id", "hash", "start", "length"])
 
     schema = T.StructType([T.StructField("id", docs.schema[id_col].dataType)]).add("hash", "long").add("start", "integer").add("length", "integer")
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    found = stored(texts.mapInArrow(hashed, schema), "spans")
+    found = scratch.stored(texts.mapInArrow(hashed, schema), "spans")
+    # Most spans occur once. Only the first places of the others are kept and joined.
     first = found.groupBy("hash").agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("copies"))
-    return found.join(first.where("copies > 1").drop("copies"), "hash").where(
-        F.struct("id", "start") > F.col("first")
-    ).select("id", "start", "length", F.col("first.id").alias("first_id"))
+    first = scratch.stored(first.where("copies > 1").drop("copies"), "first-spans")
+    return found.join(first, "hash").where(F.struct("id", "start") > F.col("first")).select("id", "start", "length", F.col("first.id").alias("first_id"))
+
 
+def _without(text: str, first: np.ndarray, covered: list[dict[str, int]]) -> tuple[str, int]:
+    """The text without the sentences in the (start, length) runs, and how many those are.
 
-def without(text: str, covered: list[tuple[int, int]]) -> tuple[str, int]:
-    """The text without the sentences in the (first, number) runs, and how many those are."""
-    bounds = sentences(text)
-    gone = {k for start, length in covered for k in range(start, start + length)}
+    `first` holds the first word of each sentence and, at the end, the number of words.
+    """
+    gone = np.zeros(len(first) - 1, dtype=bool)
+    for run in covered:
+        gone[run["start"] : run["start"] + run["length"]] = True
+    words = [m.span() for m in _WORD.finditer(text)]
     out, last = [], 0
-    for k, (start, end) in enumerate(bounds):
-        if k in gone:
-            out.append(text[last:start])
-            last = end
-    return "".join([*out, text[last:]]).strip() if gone else text, len(gone)
+    for k in np.flatnonzero(gone):
+        out.append(text[last : words[first[k]][0]])
+        last = words[first[k + 1] - 1][1]
+    return "".join([*out, text[last:]]).strip(), int(gone.sum())
+
+
+def _cut(texts: pa.Array, runs: pa.Array) -> pa.Array:
+    """Each text without the sentences in its runs, and how many those are."""
+    left, removed = texts.to_pylist(), [0] * len(texts)
+    affected = np.flatnonzero(pc.fill_null(pc.greater(pc.list_value_length(runs), 0), False).to_numpy(zero_copy_only=False))
+    size = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)[affected], dtype=np.int64)
+    for part in np.split(affected, np.flatnonzero(np.diff(size // SLICE_BYTES)) + 1):
+        found = Sentences(texts.take(pa.array(part)))
+        for k, row in enumerate(part):
+            first = found.first[found.bounds[k] : found.bounds[k + 1] + 1]
+            if len(first) > 1:
+                left[row], removed[row] = _without(left[row], first - first[0], runs[row].as_py())
+    return pa.StructArray.from_arrays([pa.array(left, pa.string()), pa.array(removed, pa.int64())], names=["text", "n_removed"])
 
 
 def remove_repeated_passages(
@@ -131,24 +169,12 @@ def remove_repeated_passages(
     different ids keep their sentences once.
     """
     key, runs, first = (unused_name(docs, n) for n in ("_span_id", "_covered", "_first_id"))
-    found = repeated_spans(docs, id_col, text_col, min_sentences, min_words)
-    per_doc = (
-        found.groupBy("id", "start", "length")
-        .agg(F.min("first_id").alias("first_id"))
-        .groupBy("id")
-        .agg(F.collect_list(F.struct("start", "length")).alias(runs), F.min("first_id").alias(first))
-        .withColumnRenamed("id", key)
-    )
-
-    def cut(texts: pa.Array, runs: pa.Array) -> pa.Array:
-        rows = []
-        for text, covered in zip(texts, runs, strict=True):
-            text, covered = text.as_py(), covered.as_py()
-            left, removed = without(text, [(c["start"], c["length"]) for c in covered]) if text and covered else (text, 0)
-            rows.append({"text": left, "n_removed": removed})
-        return pa.array(rows, type=pa.struct([("text", pa.string()), ("n_removed", pa.int64())]))
+    with Scratch(docs.sparkSession) as scratch, shuffles_deleted(docs.sparkSession):
+        found = repeated_spans(docs, scratch, id_col, text_col, min_sentences, min_words)
+        each = F.collect_set(F.struct("start", "length")).alias(runs)
+        per_doc = stored(found.groupBy(F.col("id").alias(key)).agg(each, F.min("first_id").alias(first)), "repeated-spans")
 
-    left = F.arrow_udf(cut, "text string, n_removed bigint").asNondeterministic()
+    left = F.arrow_udf(_cut, "text string, n_removed bigint").asNondeterministic()
     joined = docs.drop("n_removed", "n_repeated", "first_doc_id").join(per_doc, F.col(id_col) == F.col(key), "left")
     columns = [c for c in docs.columns if c.lower() not in ("n_removed", "n_repeated", "first_doc_id")]
     return joined.withColumn(key, left(F.col(text_col).cast("string"), F.col(runs))).select(

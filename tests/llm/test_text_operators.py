@@ -2,8 +2,10 @@
 
 import itertools
 import random
+import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -117,10 +119,49 @@ def test_passages_without_full_stops_are_found_inside_sentences():
     for _ in range(200):
         passage, *around = ([f"w{random.randrange(5000)}" for _ in range(50)] for _ in range(5))
         one, two = (" ".join(a + passage + b) for a, b in (around[:2], around[2:]))
-        found = [{h for h, _, _ in passages.spans(t, passages.MIN_SENTENCES, passages.MIN_WORDS)} for t in (one, two)]
+        found = [set(passages.Sentences(pa.array([t])).spans(passages.MIN_SENTENCES, passages.MIN_WORDS)[1]) for t in (one, two)]
         assert found[0] & found[1]
 
 
+def pieces_of(text):
+    """Sentences, and pieces of long ones, as (start, end) of their text; restated word by word."""
+    words = [m.span() for m in re.finditer(r"[^ \t-\r]+", text)]
+    cuts, begin = {0}, 0
+    for k in range(1, len(words) + 1):
+        before = text[words[k - 1][0] : words[k - 1][1]]
+        if k == len(words) or "\n" in text[words[k - 1][1] : words[k][0]] or before[-1] in ".!?,;:" or before[-1].islower() and text[words[k][0]].isupper():
+            order = [xxhash.xxh3_64_intdigest(text[a:b].lower()) for a, b in words[begin:k]]
+            cuts |= {begin + w + order[w : w + 8].index(min(order[w : w + 8])) for w in range(len(order) - 7)} | {k}
+            begin = k
+    cuts = sorted(cuts)
+    return [(words[a][0], words[b - 1][1]) for a, b in itertools.pairwise(cuts)]
+
+
+def test_repeated_passages_match_a_search_text_by_text(spark):
+    random.seed(11)
+    vocabulary = [f"{c}{k}{end}" for k in range(40) for c in "aB" for end in ("x", "x", "x", ".", ",")]
+    passages_ = [" ".join(random.choices(vocabulary, k=60)) for _ in range(6)]
+    made = [" ".join(random.choices(vocabulary, k=random.randint(0, 80)) + [random.choice(["", "\n", " \t"]) + random.choice(passages_)] * (k % 3)) for k in range(60)]
+    made += [made[3], made[4].upper(), "", None, "one two", " \n ", "word " * 3000]
+    seen, expected = set(), {}
+    for k, text in enumerate(made):
+        parts = pieces_of(text) if text and text.split() else []
+        gone = set()
+        for a in range(len(parts)):
+            b = next((b for b in range(a + 3, len(parts) + 1) if len(text[parts[a][0] : parts[b - 1][1]].split()) >= 20), None)
+            if b:
+                span = tuple(text[parts[a][0] : parts[b - 1][1]].lower().split())
+                gone |= set(range(a, b)) if span in seen else set()
+                seen.add(span)
+        left = text
+        for start, end in (parts[k] for k in sorted(gone, reverse=True)):
+            left = left[:start] + left[end:]
+        expected[k] = (left.strip() if gone else text, len(gone))
+    table = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string").repartition(5)
+    found = {r.doc_id: (r.text, r.n_removed) for r in passages.remove_repeated_passages(table).collect()}
+    assert found == expected and sum(n > 0 for _, n in expected.values()) > 20
+
+
 def test_rare_domains_reach_their_shares(spark):
     rows = [(100, [0.97, 0.03] if k % 1000 == 0 else [0.0, 1.0]) for k in range(5000)]
     table = spark.createDataFrame(rows, "tokens long, p array<double>")
