@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardrisk.llm.common import sorted_distinct, stored, unused_name
+from cardrisk.llm.common import Scratch, shuffles_deleted, sorted_distinct, stored, unused_name
 
 SIMILARITY = 0.8
 RARITY_SLOTS = 1 << 22  # words are counted by hash; a shared slot only makes the order less sharp
@@ -198,19 +198,21 @@ def _second(df: DataFrame) -> DataFrame:
     return df.toDF(*[f"{c}2" for c in df.columns])
 
 
-def verified(docs: DataFrame, id_col: str, text_col: str, pairs: DataFrame, similarity: float) -> DataFrame:
+def verified(docs: DataFrame, id_col: str, text_col: str, pairs: DataFrame, similarity: float, scratch: Scratch) -> DataFrame:
     """The (id, line, id2, line2) pairs whose words are similar enough, with their similarity."""
-    pairs = stored(pairs.distinct(), "line-pairs")
-    ends = pairs.select("id", "line").union(pairs.select("id2", "line2")).distinct()
-    words = stored(words_of_lines(docs, id_col, text_col, ends), "line-words")
-    shared = F.size(F.array_intersect("words", "words2"))
-    alike = shared / (F.size("words") + F.size("words2") - shared)
-    return (
-        pairs.join(words, ["id", "line"])
-        .join(_second(words), ["id2", "line2"])
-        .select("id", "line", "id2", "line2", alike.alias("similarity"))
-        .where(F.col("similarity") >= similarity - 1e-9)
-    )
+    with Scratch(docs.sparkSession) as own:
+        pairs = own.stored(pairs.distinct(), "line-pairs")
+        ends = pairs.select("id", "line").union(pairs.select("id2", "line2")).distinct()
+        words = own.stored(words_of_lines(docs, id_col, text_col, ends), "line-words")
+        shared = F.size(F.array_intersect("words", "words2"))
+        alike = shared / (F.size("words") + F.size("words2") - shared)
+        return scratch.stored(
+            pairs.join(words, ["id", "line"])
+            .join(_second(words), ["id2", "line2"])
+            .select("id", "line", "id2", "line2", alike.alias("similarity"))
+            .where(F.col("similarity") >= similarity - 1e-9),
+            "line-matches",
+        )
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY) -> DataFrame:
@@ -222,9 +224,25 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     compared without case and repetition. Documents without an id are left out.
     """
     docs = docs.where(F.col(id_col).isNotNull())
-    lines = stored(line_sets(docs, id_col, text_col, similarity), "lines")
+    with Scratch(docs.sparkSession) as scratch, shuffles_deleted(docs.sparkSession):
+        lines = stored(line_sets(docs, id_col, text_col, similarity), "lines")
+        earliest = stored(_earliest_matches(docs, id_col, text_col, lines, similarity, scratch), "earliest-matches")
+
+    first = F.min(F.struct("id", "line")).alias("same")
+    origin = lines.groupBy("set").agg(first).select("set", "same.id", "same.line").join(earliest, ["id", "line"], "left")
+    same = F.struct(F.col("id").alias("id2"), F.col("line").alias("line2"), F.lit(1.0).alias("similarity")).alias("same")
+    found = lines.select("set", "id", "line").join(origin.select("set", same, "near"), "set")
+    copied = F.struct("id", "line") > F.struct("same.id2", "same.line2")
+    source = F.coalesce("near", F.when(copied, F.col("same")))
+    return found.select(
+        "id", "line", source["id2"].alias("first_id"), source["line2"].alias("first_line"), source["similarity"].alias("similarity")
+    )
+
+
+def _earliest_matches(docs: DataFrame, id_col: str, text_col: str, lines: DataFrame, similarity: float, scratch: Scratch) -> DataFrame:
+    """(id, line, near) of the first line of each set that has a similar earlier one of another set."""
     described = F.struct("id", "line", "size", "signature", "prefix")
-    firsts = stored(lines.groupBy("set").agg(F.min(described).alias("f")).select("f.*"), "distinct-lines")
+    firsts = scratch.stored(lines.groupBy("set").agg(F.min(described).alias("f")).select("f.*"), "distinct-lines")
     entry = ["id", "line", "size", "signature", "pos"]
     later = F.struct("id", "line") > F.struct("id2", "line2")
     pair = ["id", "line", "id2", "line2"]
@@ -237,24 +255,14 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     leaders = chosen.groupBy("word", F.pmod(F.xxhash64("id", "line"), F.lit(LEADERS)).alias("class")).agg(F.min(F.struct(*entry)).alias("lead"))
     leaders = _second(leaders.select("lead.*", "word"))
     led = chosen.join(leaders, (F.col("word") == F.col("word2")) & later & possible(similarity))
-    easy = stored(verified(docs, id_col, text_col, led.select(pair), similarity), "line-matches")
+    easy = verified(docs, id_col, text_col, led.select(pair), similarity, scratch)
 
     # Both sides of this join are the same rows, so they are shuffled once.
     open_ = firsts.join(easy.select("id", "line", F.lit(True).alias("matched")).distinct(), ["id", "line"], "left")
     entries = _entries(open_, "id", "line", "size", "signature", "matched")
     both = entries.join(_second(entries), (F.col("word") == F.col("word2")) & F.col("matched").isNull() & later & possible(similarity) & enough_left(similarity))
-    hard = verified(docs, id_col, text_col, both.select(pair), similarity)
-
-    earliest = easy.union(hard).groupBy("id", "line").agg(F.min(F.struct("id2", "line2", "similarity")).alias("near"))
-    first = F.min(F.struct("id", "line")).alias("same")
-    origin = lines.groupBy("set").agg(first).select("set", "same.id", "same.line").join(earliest, ["id", "line"], "left")
-    same = F.struct(F.col("id").alias("id2"), F.col("line").alias("line2"), F.lit(1.0).alias("similarity")).alias("same")
-    found = lines.select("set", "id", "line").join(origin.select("set", same, "near"), "set")
-    copied = F.struct("id", "line") > F.struct("same.id2", "same.line2")
-    source = F.coalesce("near", F.when(copied, F.col("same")))
-    return found.select(
-        "id", "line", source["id2"].alias("first_id"), source["line2"].alias("first_line"), source["similarity"].alias("similarity")
-    )
+    hard = verified(docs, id_col, text_col, both.select(pair), similarity, scratch)
+    return easy.union(hard).groupBy("id", "line").agg(F.min(F.struct("id2", "line2", "similarity")).alias("near"))
 
 
 def line_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY) -> DataFrame:
