@@ -3,14 +3,15 @@
 Most documents carry no domain label. A classifier trained on the labelled ones gives
 every document a probability for each domain, and its tokens count towards all domains
 by these probabilities. The result is a rate for each document, how often to use it on
-average: the nonnegative rates nearest to 1 whose expected domain totals match the
-targets. Such a rate depends on the probabilities through one weight for each domain,
-found by Newton steps that each take one pass over the corpus.
+average. Starting from 1, projected gradient steps change the nonnegative rates until the
+expected domain totals match the targets. Each step takes one pass over the corpus that
+sums the domains' totals; a document's rate follows from its probabilities and the few
+numbers that each step had for the domains, so no rates are stored on the way.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +23,10 @@ from cardrisk.llm.terms import features, labelled_sample, telling_terms
 
 MAX_LABELLED = 10_000  # labelled texts to learn the domains from
 MAX_TERMS = 100  # typical terms of each domain
-EVENNESS = 0.001  # how much rates away from 1 weigh against missed targets at first
-LEAST_EVENNESS = 1e-8  # and at last, if targets are still missed
+RIDGE = 1e-4  # domains with less than about this share of the tokens are hardly raised, or few texts would be used very often
 TOLERANCE = 0.002  # largest accepted gap between a domain's share and its target
-STEP_SIZES = (1, 0.5, 0.25, 0.1, 0.01)  # parts of a Newton step that are tried in the same pass
-MAX_STEPS = 20  # for each evenness
+MAX_STEPS = 100
+PATIENCE = 10  # steps without getting closer after which a target counts as out of reach
 
 
 def fit_domains(x: np.ndarray, y: np.ndarray, domains: int, penalty: float = 1.0, steps: int = 300) -> np.ndarray:
@@ -96,58 +96,56 @@ def domain_posteriors(
 RESULTS = ("mix_tokens", "mix_posterior", "mix_rate", "mix_copies", "mix_shares")
 
 
-def rates(p: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """How often to use each document, by its probabilities and the weight of each domain."""
-    return np.maximum(0, 1 + p @ weights)
+def rates(p: np.ndarray, slopes: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """How often to use each document after the steps along `slopes`, and the point where the next slope is taken.
+
+    `p` holds the probabilities of each document. Steps carry momentum, and no rate falls below 0.
+    """
+    rate = ahead = np.ones(len(p))
+    for k, slope in enumerate(slopes):
+        after = np.maximum(0, ahead - p @ slope)
+        ahead, rate = after + k / (k + 3) * (after - rate), after
+    return rate, ahead
 
 
-def fit_rates(weighted: DataFrame, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The weights of the domains for (tokens, p) rows, and the shares of all tokens that they reach.
+def fit_rates(weighted: DataFrame, target: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """The slopes of the steps for (tokens, p) rows, and the shares of all tokens that the rates reach.
 
-    Evenness is lowered until every domain is within the tolerance of its target. If none
-    is low enough, as for a domain that no text belongs to, the evenest rates stay that
-    come as close as any.
+    The squared gaps between shares and targets are minimised, measured so that rare and
+    common domains close theirs equally fast. Steps end once every domain is within the
+    tolerance. If some target can't be reached, as for a domain that no text belongs to,
+    the closest rates found are returned.
     """
     k = len(target)
-    total = weighted.agg(F.sum("tokens")).first()[0] or 0
-    if not total:
-        return np.zeros(k), np.zeros(k)
 
-    def measured(tries: list[np.ndarray]) -> list[tuple[np.ndarray, float, np.ndarray, np.ndarray]]:
-        """(weights, half the mean squared rate, shares, their slopes) for each of the weights."""
+    def summed(terms: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+        """The sum over all rows of what `terms` makes of a batch of tokens and probabilities."""
 
         def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            out = np.zeros((len(tries), 1 + k + k * k))
-            for batch in batches:
-                p = np.array(batch.column(1).to_pylist()).reshape(-1, k)
-                tokens = batch.column(0).to_numpy()
-                for row, weights in zip(out, tries, strict=True):
-                    rate = rates(p, weights)
-                    used = p * (tokens * (rate > 0))[:, None]
-                    row += np.concatenate([[tokens @ rate**2 / 2], used.T @ rate, (used.T @ p).ravel()])
-            yield pa.RecordBatch.from_arrays([pa.array(range(out.size), pa.int32()), pa.array(out.ravel())], names=["k", "value"])
+            total = sum(terms(b.column(0).to_numpy(), b.column(1).flatten().to_numpy().reshape(-1, k)) for b in batches if b.num_rows)
+            if np.ndim(total):
+                yield pa.RecordBatch.from_arrays([pa.array(range(len(total)), pa.int32()), pa.array(total)], names=["k", "value"])
 
         found = weighted.select("tokens", "p").mapInArrow(sums, "k int, value double").groupBy("k").agg(F.sum("value")).orderBy("k").collect()
-        rows = np.array([r[1] for r in found]).reshape(len(tries), -1) / total
-        return [(w, r[0], r[1 : k + 1], r[k + 1 :].reshape(k, k)) for w, r in zip(tries, rows, strict=True)]
-
-    now = measured([np.zeros(k)])[0]
-    evenness, ends = EVENNESS, []
-    while evenness >= LEAST_EVENNESS:
-        for _ in range(MAX_STEPS):
-            weights, _, shares, slopes = now
-            gap = shares - target + evenness * weights
-            if np.abs(gap).max() < TOLERANCE / 10:
-                break
-            step = np.linalg.solve(slopes + evenness * np.eye(k), gap)
-            tried = measured([weights - size * step for size in STEP_SIZES])
-            now = min(tried, key=lambda t: t[1] - t[0] @ target + evenness / 2 * t[0] @ t[0])
-        ends.append((np.abs(now[2] - target).max(), now[0], now[2]))
-        if ends[-1][0] < TOLERANCE:
-            return now[0], now[2]
-        evenness /= 10
-    closest = min(gap for gap, _, _ in ends)
-    return next((weights, shares) for gap, weights, shares in ends if gap <= closest + TOLERANCE)
+        return np.array([r[1] for r in found])
+
+    start = summed(lambda tokens, p: np.concatenate([[tokens.sum()], ((p * tokens[:, None]).T @ p).ravel()]))
+    if not len(start) or not start[0]:
+        return [], np.zeros(k)
+    total = start[0]
+    scale = np.linalg.inv(start[1:].reshape(k, k) / total + RIDGE * np.eye(k))
+
+    slopes: list[np.ndarray] = []
+    best = (np.inf, 0, np.zeros(k))
+    while True:
+        steps = list(slopes)
+        shares, ahead = summed(lambda tokens, p: np.concatenate([p.T @ (tokens * r) for r in rates(p, steps)])).reshape(2, k) / total
+        gap = np.abs(shares - target).max()
+        if gap < best[0] * 0.99:
+            best = (gap, len(slopes), shares)
+        if gap < TOLERANCE or len(slopes) >= min(MAX_STEPS, best[1] + PATIENCE):
+            return slopes[: best[1]], best[2]
+        slopes.append(scale @ (ahead - target))
 
 
 def mix(
@@ -175,11 +173,10 @@ def mix(
     found = domain_posteriors(docs, labels, domain, list(targets), id_col, text_col)
     kept = [c for c in docs.columns if c.lower() not in RESULTS]
     scored = stored(docs.select(*[F.col(f"`{c}`") for c in kept], found.alias(name)), "mixed-documents")
-    weights, shares = fit_rates(scored.select(f"{name}.tokens", f"{name}.p"), wanted)
+    slopes, shares = fit_rates(scored.select(f"{name}.tokens", f"{name}.p"), wanted)
 
     def final(posteriors: pa.Array) -> pa.Array:
-        p = np.array(posteriors.to_pylist()).reshape(-1, len(wanted))
-        return pa.array(rates(p, weights))
+        return pa.array(rates(posteriors.flatten().to_numpy().reshape(-1, len(wanted)), slopes)[0])
 
     rate = F.arrow_udf(final, "double").asNondeterministic()(F.col(f"{name}.p"))
     chance = F.pmod(F.xxhash64(F.col(id_col)), F.lit(1_000_003)) / 1_000_003.0

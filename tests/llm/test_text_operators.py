@@ -165,13 +165,25 @@ def test_repeated_passages_match_a_search_text_by_text(spark):
 def test_rare_domains_reach_their_shares(spark):
     rows = [(100, [0.97, 0.03] if k % 1000 == 0 else [0.0, 1.0]) for k in range(5000)]
     table = spark.createDataFrame(rows, "tokens long, p array<double>")
-    weights, shares = mixing.fit_rates(table, np.array([0.02, 0.98]))
+    slopes, shares = mixing.fit_rates(table, np.array([0.02, 0.98]))
     assert abs(shares[0] - 0.02) < mixing.TOLERANCE
     p = np.array([p for _, p in rows])
-    assert np.allclose(mixing.rates(p, weights) @ p / len(p), shares)
+    assert np.allclose(mixing.rates(p, slopes)[0] @ p / len(p), shares)
     # No text belongs to the first domain, so its target can't be reached.
-    weights, shares = mixing.fit_rates(table.where("p[0] = 0"), np.array([0.02, 0.98]))
-    assert shares[0] == 0 and np.abs(weights).max() < 100
+    slopes, shares = mixing.fit_rates(table.where("p[0] = 0"), np.array([0.02, 0.98]))
+    assert shares[0] == 0 and mixing.rates(np.array([[0.0, 1.0]]), slopes)[0] <= 1.001
+
+
+def test_rates_stay_nonnegative_where_a_domain_almost_goes(spark):
+    rng = np.random.default_rng(4)
+    p = rng.dirichlet([0.2, 0.3, 0.1], size=4000)
+    tokens = rng.integers(0, 500, len(p))
+    target = np.array([0.03, 0.95, 0.02])
+    table = spark.createDataFrame([(int(n), row) for n, row in zip(tokens, p.tolist(), strict=True)], "tokens long, p array<double>")
+    slopes, shares = mixing.fit_rates(table, target)
+    rate = mixing.rates(p, slopes)[0]
+    assert rate.min() == 0 and np.allclose((tokens * rate) @ p / tokens.sum(), shares)
+    assert np.abs(shares - target).max() < mixing.TOLERANCE
 
 
 def test_quotations_link_replies_in_order(spark):
