@@ -33,6 +33,8 @@ PIECES = "piece_bpe_32k.model"
 BLOCK_BYTES = 3 << 19  # text whose id pairs are counted together
 TEXTS_AT_ONCE = 120
 TEXTS_IN_ROW = 20
+# A task holds a whole row group of stored blocks in memory. Small groups compress less well, which zstd makes up for.
+STORED_BLOCKS = {"parquet.block.size": 4 << 20, "compression": "zstd"}
 KNOWN_WINDOWS = 250_000  # a task forgets its windows beyond so many, which costs time only
 _OF_B = 1 << 24  # added to the ids of B where both stand in one list
 
@@ -275,7 +277,7 @@ def token_links(
     Every row is answered, whether or not its id is null or repeated. `folder` holds the
     vocabulary files; the default is named by the environment variable TOKENIZER_DIR.
     """
-    found = stored(_aligned_blocks(docs, _files(folder, byte_level, pieces), id_col, text_col), "aligned-blocks")
+    found = stored(_aligned_blocks(docs, _files(folder, byte_level, pieces), id_col, text_col), "aligned-blocks", **STORED_BLOCKS)
     pairs = found.select("block", F.posexplode(F.arrays_zip("codes", "n"))).select("block", "pos", "col.codes", "col.n")
     counts = stored(pairs.groupBy("codes").agg(F.sum("n").alias("count")), "pair-counts")
     id_b = F.col("codes").bitwiseAND(F.lit(0xFFFFFFFF))

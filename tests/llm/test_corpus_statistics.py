@@ -7,12 +7,13 @@ import os
 import random
 import re
 
+import pyarrow.parquet as pq
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cardrisk.llm import alignment, copies, phrases
+from cardrisk.llm import alignment, common, copies, phrases
 
 SCHEMA = "doc_id long, text string, lang string, rank string, `group` int, Copies string"
 
@@ -119,6 +120,18 @@ def test_token_links_match_all_overlaps(docs, rows):
     assert sorted(map(tuple, spelled), key=str) == sorted(((r[0], r[4]) for r in aligned), key=str)
 
 
+def test_stored_blocks_are_read_in_small_parts(spark, monkeypatch):
+    """A task holds as many rows as a row group has, so long files must not be a single group."""
+    tables = []
+    monkeypatch.setattr(alignment, "stored", lambda *args, **options: tables.append(common.stored(*args, **options)) or tables[-1])
+    monkeypatch.setattr(alignment, "STORED_BLOCKS", alignment.STORED_BLOCKS | {"parquet.block.size": 1 << 10})
+    monkeypatch.setattr(alignment, "TEXTS_IN_ROW", 1)
+    docs = spark.range(450).select(F.col("id").alias("doc_id"), F.concat_ws(" ", F.lit("text of"), "id").alias("text")).coalesce(1)
+    assert alignment.token_links(docs).count() == 450
+    files = [pq.ParquetFile(f.removeprefix("file://")).metadata for f in tables[0].inputFiles()]
+    assert max(f.row_group(k).num_rows for f in files for k in range(f.num_row_groups)) <= 200
+
+
 def test_very_long_white_space_is_tokenised():
     known = alignment.Vocabularies(*alignment._files(None, alignment.BYTE_LEVEL, alignment.PIECES))
     a, b = known.encode("x" + " " * 1_200_000 + "y")
