@@ -227,3 +227,19 @@ def test_roc_points_are_written_by_partition(run, spark, sf001, monkeypatch):
     modelling.train_and_evaluate_models(spark, sf001, sample_size=20)
     stored = spark.read.csv(f"{work_path(spark, 'model_reports')}/roc_points", header=True)
     assert len(stored.inputFiles()) == 3 and stored.count() == points.count()
+
+
+def test_account_months_look_back_over_gaps_and_new_years(spark):
+    months = [dt.date(2024, 9, 1), dt.date(2024, 12, 1), dt.date(2025, 1, 1), dt.date(2025, 6, 1)]
+    ledger = [(1, m, k, 10.0 * k, None) for k, m in enumerate(months)]
+    resolved = spark.createDataFrame(ledger, "account_id long, cycle_month date, status int, bill_amt double, pay_amt double")
+    accounts = spark.createDataFrame([(1, 1)], "id long, default_payment_next_month int")
+    design = modelling.monthly_design(accounts, resolved)
+    found = {r.as_of: dict(zip(modelling.LEDGER_FEATURES, r.features)) for r in design.collect()}
+    assert [[found[m][f"pay_{i}"] for i in range(1, 7)] for m in months] == [
+        [0, 0, 0, 0, 0, 0], [1, 0, 0, 0, 0, 0], [2, 1, 0, 0, 0, 0], [3, 0, 0, 0, 0, 2]
+    ]
+    assert [found[m]["bill_amt2"] for m in months] == [0, 0, 10, 0]
+    assert [found[m]["months_present"] for m in months] == [1, 2, 3, 2]
+    # No statement is multiplied before it is shuffled.
+    assert "Generate" not in design._jdf.queryExecution().executedPlan().toString()
