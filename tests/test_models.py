@@ -243,3 +243,34 @@ def test_account_months_look_back_over_gaps_and_new_years(spark):
     assert [found[m]["months_present"] for m in months] == [1, 2, 3, 2]
     # No statement is multiplied before it is shuffled.
     assert "Generate" not in design._jdf.queryExecution().executedPlan().toString()
+
+
+def test_trees_do_not_depend_on_how_rows_are_partitioned(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(3000, 3))
+    risky = (x[:, 0] > 0.4) & (x[:, 1] < 0.9) | (rng.random(3000) < 0.1)
+    rows = [(k, int(risky[k]), x[k].tolist()) for k in range(3000)]
+    table = spark.createDataFrame(rows, f"id long, {models.TARGET} int, features array<double>")
+    found = [models.fit_boosted(t, trees=6, depth=3).nodes for t in (table.coalesce(1), table.orderBy(F.desc("id")).repartition(7))]
+    assert found[0].equals(found[1])
+
+
+def test_first_split_is_the_best_of_all_candidates(spark):
+    rng = np.random.default_rng(6)
+    x = rng.integers(0, 20, size=(600, 4)).astype(float)
+    y = (x[:, 2] + rng.normal(size=600) * 4 > 13).astype(int)
+    weight = np.where(y == 1, (y == 0).sum() / (y == 1).sum(), 1.0)
+    table = spark.createDataFrame([(k, int(y[k]), x[k].tolist()) for k in range(600)], f"id long, {models.TARGET} int, features array<double>")
+    model = models.fit_boosted(table, trees=1, depth=1, row_sample=1.0, feature_sample=1.0)
+
+    def spread(feature, threshold):
+        sides = [x[:, feature] <= threshold, x[:, feature] > threshold]
+        means = [np.average(2 * y[s] - 1, weights=weight[s]) for s in sides]
+        return sum((weight[s] * (2 * y[s] - 1 - m) ** 2).sum() for s, m in zip(sides, means)), means
+
+    best = min((spread(f, t + 0.5)[0], f, t + 0.5) for f in range(4) for t in range(19))
+    root, *leaves = model.nodes.sort_values("id").itertuples()
+    assert (root.feature, root.threshold) == (best[1], [best[2]])
+    assert np.allclose([leaf.prediction for leaf in leaves], spread(*best[1:])[1])
+    margins = models.margin_column(model, table).orderBy("id").toPandas()["_margin"]
+    assert np.allclose(margins, np.where(x[:, best[1]] <= best[2], leaves[0].prediction, leaves[1].prediction))
