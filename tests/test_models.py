@@ -274,3 +274,13 @@ def test_first_split_is_the_best_of_all_candidates(spark):
     assert np.allclose([leaf.prediction for leaf in leaves], spread(*best[1:])[1])
     margins = models.margin_column(model, table).orderBy("id").toPandas()["_margin"]
     assert np.allclose(margins, np.where(x[:, best[1]] <= best[2], leaves[0].prediction, leaves[1].prediction))
+
+
+def test_rows_that_a_tree_cannot_tell_apart_are_matched_once(run, monkeypatch):
+    matched = []
+    plain = explain._tree_attributions
+    monkeypatch.setattr(explain, "_tree_attributions", lambda x, leaves: matched.append(len(x)) or plain(x, leaves))
+    x = np.repeat(np.random.default_rng(2).normal(size=(3, len(run.feature_names))), 50, axis=0)
+    found = explain.attributions_of(x, run.tree_tables)
+    assert max(matched) <= 3
+    assert np.allclose(found, sum(plain(x, leaves) for leaves in run.tree_tables.trees))
