@@ -276,6 +276,17 @@ def test_first_split_is_the_best_of_all_candidates(spark):
     assert np.allclose(margins, np.where(x[:, best[1]] <= best[2], leaves[0].prediction, leaves[1].prediction))
 
 
+def test_score_tiers_match_rule_tiers_in_size_and_read_accounts_once(run, spark, sf001, monkeypatch):
+    monkeypatch.setattr(modelling, "account_run", lambda *_: run)
+    tiers = modelling.score_based_tiers(spark, sf001)
+    assert "parquet" not in tiers._jdf.queryExecution().executedPlan().toString().lower()
+    found = {(r.tier_source, r.risk_tier): r for r in tiers.collect()}
+    sizes = {source: [r.customers for (s, _), r in sorted(found.items()) if s == source] for source in ("rule", "model_score")}
+    assert len(sizes["rule"]) == 3 and sizes["model_score"][:2] == sizes["rule"][:2]
+    rates = [found["model_score", tier].default_rate_pct for tier in sorted({t for _, t in found})]
+    assert rates == sorted(rates, reverse=True)
+
+
 def test_rows_that_a_tree_cannot_tell_apart_are_matched_once(run, monkeypatch):
     matched = []
     plain = explain._tree_attributions
