@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cardrisk.operators import evaluation, explain, models, sampling
+from cardrisk.operators import boosting, evaluation, explain, models, sampling
 from cardrisk.plans import modelling
 from cardrisk.plans.accounts import load_clean
 from cardrisk.session import work_path
@@ -295,3 +295,36 @@ def test_rows_that_a_tree_cannot_tell_apart_are_matched_once(run, monkeypatch):
     found = explain.attributions_of(x, run.tree_tables)
     assert max(matched) <= 3
     assert np.allclose(found, sum(plain(x, leaves) for leaves in run.tree_tables.trees))
+
+
+def test_a_small_table_grows_the_same_trees_in_one_job(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(2000, 3))
+    rows = [(k, int(x[k, 0] + x[k, 1] > 0.3), x[k].tolist()) for k in range(2000)]
+    table = spark.createDataFrame(rows, f"id long, {models.TARGET} int, features array<double>").repartition(4)
+
+    def fit(group):
+        spark.sparkContext.setJobGroup(group, group)
+        model = models.fit_boosted(table, trees=9, depth=3)
+        return model.nodes, len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    small, few = fit("one task")
+    monkeypatch.setattr(boosting, "BLOCK_ROWS", 500)
+    spread, many = fit("a job for each level")
+    assert small.equals(spread)
+    assert many - few >= 9 * 3 - 1
+
+
+def test_trees_asked_together_give_the_sum_of_single_ones():
+    rng = np.random.default_rng(9)
+    packing = boosting.Packing.of([np.arange(20.0), np.arange(9.0), np.arange(1.0)])
+    codes = packing.codes(rng.integers(-1, 20, size=(300, 3)).astype(float))
+    trees = []
+    for depth in (4, 2, 4, 6, 1, 4, 4, 4, 4):
+        splits = {node: (int(f := rng.integers(3)), int(rng.integers(len(packing.edges[f])))) for node in range(2**depth - 1)}
+        trees.append(boosting.Tree(0.5, depth, splits, dict(enumerate(rng.normal(size=2 ** (depth + 1) - 1))), {}))
+    trees.append(boosting.Tree(0.5, 6, {0: (1, 3)}, {0: 0.0, 1: 1.5, 2: -2.5}, {}))
+    together = boosting.steps(trees, packing)
+    assert len(together) < len(trees)
+    single = sum(boosting.add_trees(np.zeros(300), codes, boosting.steps([tree], packing)) for tree in trees)
+    assert np.allclose(boosting.add_trees(np.zeros(300), codes, together), single)
