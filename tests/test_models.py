@@ -328,3 +328,13 @@ def test_trees_asked_together_give_the_sum_of_single_ones():
     assert len(together) < len(trees)
     single = sum(boosting.add_trees(np.zeros(300), codes, boosting.steps([tree], packing)) for tree in trees)
     assert np.allclose(boosting.add_trees(np.zeros(300), codes, together), single)
+
+
+def test_attributions_leave_tasks_as_one_row_for_each_account(run):
+    found = run.attributions()
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Generate inline" in plan and "MapInArrow" in plan
+    features = {r.id: r.features for r in run.test.groupBy("id").agg(F.min("features").alias("features")).collect()}
+    for r in found.limit(500).collect():
+        value = features[r.id][run.feature_names.index(r.feature)]
+        assert r.feature_value == value
