@@ -338,3 +338,17 @@ def test_attributions_leave_tasks_as_one_row_for_each_account(run):
     for r in found.limit(500).collect():
         value = features[r.id][run.feature_names.index(r.feature)]
         assert r.feature_value == value
+
+
+def test_the_split_derives_each_row_of_the_design_once(spark):
+    derived = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            derived.add(batch.num_rows)
+            yield batch
+
+    design = spark.range(400).select("id", (F.col("id") % 4 == 0).cast("int").alias(models.TARGET), F.array(F.col("id").cast("double")).alias("features"))
+    run = modelling.ModelRun(spark, design.mapInArrow(count, design.schema), ["x"])
+    assert run.test.count() == 80 and run.train.count() == 320
+    assert derived.value == 400
